@@ -126,7 +126,7 @@ def _split(df: DataFrame, feed: FeedKind, reason: Column) -> tuple[DataFrame, Da
     parsed = df.withColumn("_f", _fields(F.col("line"))).withColumn("_reason", reason)
     quarantine = (parsed.where(F.col("_reason").isNotNull())
                   .select(F.lit(feed.name).alias("feed"), "file_name", "line_no",
-                          F.col("_reason").alias("reason"), "line"))
+                          F.col("_reason").alias("reason"), "line", "prefix", "as_of"))
     return parsed.where(F.col("_reason").isNull()), quarantine
 
 
