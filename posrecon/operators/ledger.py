@@ -55,8 +55,9 @@ def active_clients(portfolios: DataFrame, persons: DataFrame) -> DataFrame:
 
 def lots_in_scope(position_history: DataFrame, scope: Scope) -> DataFrame:
     """Lots dated in the scope; the date predicate reaches the Parquet scan."""
-    return (position_history.where(F.col("position_date").isin(list(scope.dates)))
-            .withColumnRenamed("position_date", "as_of"))
+    if scope.dates is not None:
+        position_history = position_history.where(F.col("position_date").isin(list(scope.dates)))
+    return position_history.withColumnRenamed("position_date", "as_of")
 
 
 def _excluded_code(code: Column, rules: Rules) -> Column:

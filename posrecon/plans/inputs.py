@@ -22,12 +22,16 @@ from posrecon.sources.tables import Tables
 
 
 class ReconInputs:
-    def __init__(self, tables: Tables, scope: Scope, rules: Rules = DEFAULT_RULES, persist: bool = False):
+    def __init__(self, tables: Tables, scope: Scope, rules: Rules = DEFAULT_RULES, persist: bool = False,
+                 custody_rows: DataFrame | None = None):
         self.tables = tables
         self.scope = scope
         self.rules = rules
         self._persist = persist
         self._persisted: list[DataFrame] = []
+        if custody_rows is not None:
+            # Already parsed custody rows (for example, those received by a stream).
+            self.__dict__["custody_rows"] = custody_rows
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if self._persist:

@@ -19,9 +19,14 @@ from posrecon.functions.scalar import business_days, next_business_day
 
 @dataclass(frozen=True)
 class Scope:
-    dates: tuple[date, ...]
+    dates: tuple[date, ...] | None
     run_date: date | None = None
 
+    @classmethod
+    def every_date(cls) -> "Scope":
+        """Every date present in the data."""
+        return cls(None)
+
     @classmethod
     def day(cls, as_of: date, run_date: date | None = None) -> "Scope":
         return cls((as_of,), run_date)
@@ -38,4 +43,6 @@ class Scope:
 
     def as_of_values(self) -> Column:
         """The scope's dates as an array literal, for replicating undated rows per date."""
+        if self.dates is None:
+            raise ValueError("this step needs an explicit list of dates")
         return F.array(*[F.lit(d) for d in self.dates])
