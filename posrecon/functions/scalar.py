@@ -68,9 +68,14 @@ def is_weekday(c: Column | str) -> Column:
 
 # --- text clean-up --------------------------------------------------------
 
+# White space removed around values: space, tab, line feed, carriage return,
+# vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove white space around a value.  ``trim`` alone removes only spaces."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove white space around a value.  ``trim`` with no argument removes only spaces."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def null_if_empty(c: Column | str) -> Column:

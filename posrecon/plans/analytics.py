@@ -172,10 +172,7 @@ def top_breaks_by_notional(spark: SparkSession, data_dir: str, as_of: date = DEF
     """One day's managed breaks ranked by the nominal value of the difference; the ``k`` largest."""
     inp = inputs_for_day(spark, data_dir, as_of, run_date, rules)
     pairs = reports.managed_breaks(inp).select("as_of", "tax_id", "instrument", "diff").distinct()
-    master = inp.security_master.select("instrument", "security_id", "nominal_price", "maturity_date")
-    price = (pairs.select("as_of", "instrument").distinct().join(master, "instrument")
-             .where(F.col("maturity_date") > inp.scope.run_date_of("as_of"))
-             .groupBy("as_of", "instrument").agg(F.min_by("nominal_price", "security_id").alias("price")))
+    price = inp.live_types.select("as_of", "instrument", "price")
     valued = (pairs.join(price, ["as_of", "instrument"]).where(F.col("price").isNotNull())
               .withColumn("value", (F.abs("diff").cast(QTY) * F.col("price")).cast(NOTIONAL)))
     order = [F.col("value").desc(), F.col("instrument").asc(), F.col("tax_id").asc()]

@@ -126,11 +126,24 @@ class ReconInputs:
                                                       self.active_clients, self.manager_holder_rows,
                                                       self.fund_positions, self.scope.as_of_values()))
 
-    def live_type(self, keys: DataFrame) -> DataFrame:
-        """Type name of the live security with the lowest id, per (as_of, instrument) of ``keys``."""
-        m = self.security_master.select("instrument", "security_id", "type_name", "maturity_date")
-        k = keys.select("as_of", "instrument").distinct()
-        return (k.join(m, "instrument")
-                .where(F.col("maturity_date") > self.scope.run_date_of("as_of"))
+    @cached_property
+    def live_types(self) -> DataFrame:
+        """Type name of the live security with the lowest id, per (as_of, instrument).
+
+        Built from the security master alone (replicated over the scope's
+        dates, a bounded calendar), so it never re-plans the comparisons.
+        """
+        m = self.security_master.select("instrument", "security_id", "type_name", "nominal_price", "maturity_date")
+        if self.scope.run_date is not None and self.scope.dates is not None and len(self.scope.dates) == 1:
+            m = m.withColumn("as_of", F.lit(self.scope.dates[0]))
+        else:
+            m = m.withColumn("as_of", F.explode(self.scope.as_of_values()))
+        return (m.where(F.col("maturity_date") > self.scope.run_date_of("as_of"))
                 .groupBy("as_of", "instrument")
-                .agg(F.min_by("type_name", "security_id").alias("instrument_type")))
+                .agg(F.min_by(F.struct(F.col("type_name").alias("instrument_type"),
+                                       F.col("nominal_price").alias("price")), "security_id").alias("_t"))
+                .select("as_of", "instrument", "_t.instrument_type", "_t.price"))
+
+    def live_type(self, keys: DataFrame | None = None) -> DataFrame:
+        """Live type per (as_of, instrument); ``keys`` is accepted for call-site clarity only."""
+        return self.live_types.select("as_of", "instrument", "instrument_type")

@@ -80,25 +80,41 @@ def file_name_filter(feed: FeedKind, dates: Iterable[date] | None = None,
     return out
 
 
+def file_attributes(lines: DataFrame, feed: FeedKind) -> DataFrame:
+    """One row per file of the feed: ``prefix``, ``as_of`` and ``volume`` parsed from its name.
+
+    The name is parsed once per file rather than once per line; the result has
+    one small row per delivered file.
+    """
+    name = F.col("file_name")
+    return (lines.select("file_name").distinct()
+            .where(name.rlike(feed.pattern))
+            .select("file_name",
+                    F.regexp_extract(name, feed.pattern, 1).alias("prefix"),
+                    F.try_to_date(F.concat(F.lit("20"), F.regexp_extract(name, feed.pattern, 2)),
+                                  "yyyyMMdd").alias("as_of"),
+                    F.regexp_extract(name, feed.pattern, 3).try_cast("int").alias("volume"))
+            .where(F.col("as_of").isNotNull()))
+
+
 def feed_files(lines: DataFrame, feed: FeedKind, dates: Iterable[date] | None = None,
                prefixes: Iterable[str] | None = None) -> DataFrame:
-    """Lines of the files of one feed, with ``prefix``, ``as_of`` and ``volume`` from the name."""
+    """Lines of the files of one feed, with ``prefix``, ``as_of`` and ``volume`` from the name.
+
+    A cheap name predicate narrows the scan first (pushed to Parquet when dates
+    are given); the per-file attribute table is broadcast, since it has one
+    row per file, never per line.
+    """
+    lines = lines.where(F.col("file_name").contains(f"_{feed.kind}_"))
     pre = file_name_filter(feed, dates, prefixes)
     if pre is not None:
         lines = lines.where(pre)
-    name = F.col("file_name")
-    out = (lines
-           .where(name.rlike(feed.pattern))
-           .withColumn("prefix", F.regexp_extract(name, feed.pattern, 1))
-           .withColumn("as_of", F.try_to_date(F.concat(F.lit("20"), F.regexp_extract(name, feed.pattern, 2)),
-                                              "yyyyMMdd"))
-           .withColumn("volume", F.regexp_extract(name, feed.pattern, 3).try_cast("int"))
-           .where(F.col("as_of").isNotNull()))
+    files = file_attributes(lines, feed)
     if dates is not None:
-        out = out.where(F.col("as_of").isin(list(dates)))
+        files = files.where(F.col("as_of").isin(list(dates)))
     if prefixes is not None:
-        out = out.where(F.col("prefix").isin(list(prefixes)))
-    return out
+        files = files.where(F.col("prefix").isin(list(prefixes)))
+    return lines.join(F.broadcast(files), "file_name")
 
 
 def _fields(line: Column) -> Column:
@@ -180,7 +196,11 @@ def parse_holder(lines: DataFrame, dates: Iterable[date] | None = None,
     Keeps 4 tax id (cleaned), 5 holder name, 7 type, 8 instrument, 11 quantity;
     1 client account is kept for holder linkage.
     """
-    body = holder_body(lines, dates, prefixes)
+    return parse_holder_body(holder_body(lines, dates, prefixes))
+
+
+def parse_holder_body(body: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantine of holder detail lines (header and trailer already removed)."""
     ok, quarantine = _split(body, HOLDER, _reason(HOLDER.min_fields, 11))
     rows = ok.select(
         "file_name", "line_no", "prefix", "as_of", "volume",
