@@ -11,8 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from posrecon.functions.scalar import previous_business_date
+from posrecon.functions.scalar import plain_decimal, previous_business_date, render_flag
 from posrecon.operators import custody, ledger, reconcile
 from posrecon.plans import reports
 from posrecon.plans.inputs import ReconInputs
@@ -112,15 +113,6 @@ def holder_dimension(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
     return _drop_as_of(inputs_for_day(spark, data_dir, as_of, run_date, rules).holder_dim)
 
 
-def _report(name: str):
-    def job(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, run_date: date | None = None,
-            rules: Rules = DEFAULT_RULES) -> DataFrame:
-        return _drop_as_of(reports.REPORTS[name](inputs_for_day(spark, data_dir, as_of, run_date, rules)))
-    job.__name__ = name
-    job.__doc__ = reports.REPORTS[name].__doc__
-    return job
-
-
 def fund_breaks(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                 run_date: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fund holdings where custodian and ledger differ, per fund tax id and instrument."""
@@ -154,3 +146,29 @@ def missing_in_ledger(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 
 def as_of_for_run(run_date: date) -> date:
     return previous_business_date(run_date)
+
+
+def render_report(df: DataFrame) -> DataFrame:
+    """Every value as text for a spreadsheet: 'NA' for missing, 'Sim'/'Não' flags,
+    ``yyyy-MM-dd`` dates and plain decimals without trailing zeros."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.BooleanType):
+            v = render_flag(c)
+        elif isinstance(f.dataType, T.DecimalType):
+            v = plain_decimal(c)
+        elif isinstance(f.dataType, T.DateType):
+            v = F.date_format(c, "yyyy-MM-dd")
+        else:
+            v = c.cast("string")
+        cols.append(F.coalesce(v, F.lit("NA")).alias(f.name))
+    return df.select(*cols)
+
+
+def missing_at_custodian_rendered(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                                  run_date: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The missing-at-custodian report as text, in the column order of the export."""
+    df = missing_at_custodian(spark, data_dir, as_of, run_date, rules)
+    return render_report(df.select("instrument", "asset_name", "in_managed", "in_fund", "ledger_qty",
+                                   "security_id", "issue_date", "maturity_date", "nominal_price", "notional"))
