@@ -23,6 +23,13 @@ from posrecon.sources.ledger import scan_ledger_table
 SNAPSHOT_TABLES = ("position_history", "securities", "security_types", "portfolios", "persons")
 
 
+def date_predicate(source: str, column: str, d: date) -> str:
+    """``column = d`` in the source's dialect; JDBC date escapes are understood by every driver."""
+    if source.startswith("jdbc:"):
+        return f"{column} = {{d '{d.isoformat()}'}}"
+    return f"{column} = DATE '{d.isoformat()}'"
+
+
 def ledger_snapshot(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, source: str | None = None,
                     out_dir: str | None = None, num_partitions: int = 8, properties: dict | None = None) -> DataFrame:
     """Write the ledger for ``as_of`` under that date; one row per table with its row count.
@@ -35,7 +42,7 @@ def ledger_snapshot(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS
     counts = []
     for name in SNAPSHOT_TABLES:
         if name == "position_history":
-            where = f"position_date = DATE '{as_of.isoformat()}'"
+            where = date_predicate(src, "position_date", as_of)
             df = scan_ledger_table(spark, src, name, where, "client_id", num_partitions, properties)
         else:
             df = scan_ledger_table(spark, src, name, properties=properties)

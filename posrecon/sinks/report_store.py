@@ -15,6 +15,7 @@ Readers take, for each date, the reports of its latest committed run, so
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("run_date", T.DateType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("schema_json", T.StringType()),
 ])
 
 
@@ -75,12 +77,11 @@ class ReportStore:
         for name, df in reports.items():
             path = f"{self.report_path(name)}/run_id={run_id}"
             df.write.mode("errorifexists").partitionBy("as_of").parquet(path)
-            written = self.spark.read.parquet(path)
-            if "as_of" in written.columns:
-                for r in written.groupBy("as_of").count().collect():
-                    counts[(r["as_of"], name)] = r["count"]
+            written = self.spark.read.schema(df.schema).parquet(path)
+            for r in written.groupBy("as_of").count().collect():
+                counts[(r["as_of"], name)] = r["count"]
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(d, name, int(counts.get((d, name), 0)), run_id, run_dates[d], now)
+        rows = [(d, name, int(counts.get((d, name), 0)), run_id, run_dates[d], now, reports[name].schema.json())
                 for d in dates for name in reports]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         record.write.mode("append").parquet(self.commit_path)
@@ -88,8 +89,14 @@ class ReportStore:
 
     def read_report(self, report: str, as_of: _dt.date | None = None) -> DataFrame:
         """Current rows of one report (of one date, or of every committed date)."""
-        cur = self.current().where(F.col("report") == report).select("as_of", "run_id")
+        cur = self.current().where(F.col("report") == report)
         if as_of is not None:
             cur = cur.where(F.col("as_of") == F.lit(as_of))
-        data = self.spark.read.parquet(self.report_path(report))
-        return data.join(F.broadcast(cur), ["as_of", "run_id"], "left_semi").drop("run_id")
+        latest = cur.orderBy(F.col("committed_at").desc()).select("schema_json").limit(1).collect()
+        if not latest:
+            raise ValueError(f"no committed run of {report}")
+        schema = T.StructType.fromJson(json.loads(latest[0]["schema_json"]))
+        schema = schema.add("run_id", T.StringType())
+        data = self.spark.read.schema(schema).parquet(self.report_path(report))
+        keys = cur.select("as_of", "run_id")
+        return data.join(F.broadcast(keys), ["as_of", "run_id"], "left_semi").drop("run_id")
