@@ -7,6 +7,45 @@ from pyspark.sql import functions as F
 
 from posrecon.functions.scalar import first_non_null, short_asset_name
 from posrecon.operators.custody import feed_order
+from posrecon.operators.reconcile import quantity_difference
+from posrecon.schemas import QTY
+
+
+def custodian_instrument_view(manager_custody_rows: DataFrame, fund_positions: DataFrame) -> DataFrame:
+    """Per (as_of, instrument) of the custodian: total quantity, and first type and dates.
+
+    Totals and attributes come from one aggregation, so the feeds are scanned
+    and shuffled once for both.
+    """
+    cols = ["as_of", "instrument", "instrument_type", "issue_date", "maturity_date", "quantity"]
+    rows = (manager_custody_rows.select(*cols, feed_order(0).alias("_o"))
+            .unionByName(fund_positions.select(*cols, feed_order(1).alias("_o")))
+            .where(F.col("instrument").isNotNull()))
+    return (rows.groupBy("as_of", "instrument")
+            .agg(F.sum(F.coalesce("quantity", F.lit(0))).cast(QTY).alias("custodian_qty"),
+                 first_non_null("instrument_type", F.col("_o")).alias("custodian_type"),
+                 first_non_null("issue_date", F.col("_o")).alias("issue_date"),
+                 first_non_null("maturity_date", F.col("_o")).alias("custodian_maturity")))
+
+
+def ledger_instrument_view(ledger_positions: DataFrame) -> DataFrame:
+    """Per (as_of, instrument) of the ledger: total quantity, first short asset name and maturity."""
+    order = F.struct("client_id", "security_id", F.col("maturity_date").isNull(), "maturity_date")
+    return (ledger_positions
+            .select("as_of", "instrument", "maturity_date", "quantity",
+                    short_asset_name("description").alias("_short"), order.alias("_o"))
+            .groupBy("as_of", "instrument")
+            .agg(F.sum("quantity").cast(QTY).alias("ledger_qty"),
+                 first_non_null("_short", F.col("_o")).alias("asset_name"),
+                 first_non_null("maturity_date", F.col("_o")).alias("ledger_maturity")))
+
+
+def instrument_view(custodian_view: DataFrame, ledger_view: DataFrame) -> DataFrame:
+    """Both sides per instrument in one full join: quantities, difference and descriptions."""
+    j = custodian_view.join(ledger_view, ["as_of", "instrument"], "full")
+    return j.select("as_of", "instrument", "custodian_qty", "ledger_qty",
+                    quantity_difference(F.col("custodian_qty"), F.col("ledger_qty")).alias("diff"),
+                    "custodian_type", "issue_date", "custodian_maturity", "asset_name", "ledger_maturity")
 
 
 def instrument_dimension(recon: DataFrame, manager_custody_rows: DataFrame, fund_positions: DataFrame,

@@ -44,8 +44,11 @@ def delivered_files(tables: Tables, dates: list[date], rules: Rules) -> DataFram
               "holder": tables.feeds.holder_lines}
     parts = []
     for label, kind, prefix in required_feeds(rules):
-        f = feeds.feed_files(source[kind.name], kind, dates, [prefix])
-        parts.append(f.select(F.lit(label).alias("feed"), "as_of", "file_name").distinct())
+        lines = source[kind.name]
+        pre = feeds.file_name_filter(kind, dates, [prefix])
+        files = feeds.file_attributes(lines.where(pre) if pre is not None else lines, kind)
+        files = files.where(F.col("as_of").isin(list(dates)) & (F.col("prefix") == prefix))
+        parts.append(files.select(F.lit(label).alias("feed"), "as_of", "file_name"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -111,14 +111,20 @@ class ReconInputs:
         return reconcile.custodian_instrument_totals(self.manager_custody_rows, self.fund_positions)
 
     @cached_property
+    def instrument_view(self) -> DataFrame:
+        """Comparison and descriptions per (as_of, instrument), from one full join of two aggregates."""
+        return self._keep(dimensions.instrument_view(
+            dimensions.custodian_instrument_view(self.manager_custody_rows, self.fund_positions),
+            dimensions.ledger_instrument_view(self.ledger_positions)))
+
+    @property
     def instrument_recon(self) -> DataFrame:
-        return self._keep(reconcile.instrument_reconciliation(
-            self.custodian_totals, reconcile.ledger_instrument_totals(self.ledger_positions)))
+        return self.instrument_view.select("as_of", "instrument", "custodian_qty", "ledger_qty", "diff")
 
-    @cached_property
+    @property
     def instrument_dim(self) -> DataFrame:
-        return self._keep(dimensions.instrument_dimension(self.instrument_recon, self.manager_custody_rows,
-                                                          self.fund_positions, self.ledger_positions))
+        return self.instrument_view.select("as_of", "instrument", "custodian_type", "issue_date",
+                                           "custodian_maturity", "asset_name", "ledger_maturity")
 
     @cached_property
     def holder_dim(self) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -74,16 +75,25 @@ class ReportStore:
         """
         run_id = new_run_id()
         counts: dict[tuple, int] = {}
-        for name, df in reports.items():
+
+        def write(name: str, df: DataFrame) -> list:
             path = f"{self.report_path(name)}/run_id={run_id}"
             df.write.mode("errorifexists").partitionBy("as_of").parquet(path)
             written = self.spark.read.schema(df.schema).parquet(path)
-            for r in written.groupBy("as_of").count().collect():
-                counts[(r["as_of"], name)] = r["count"]
+            return [(r["as_of"], name, r["count"]) for r in written.groupBy("as_of").count().collect()]
+
+        # The reports are independent Spark jobs; submitting them from threads
+        # lets the scheduler overlap them instead of running them one by one.
+        with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
+            for part in pool.map(lambda kv: write(*kv), reports.items()):
+                for d, name, n in part:
+                    counts[(d, name)] = n
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(d, name, int(counts.get((d, name), 0)), run_id, run_dates[d], now, reports[name].schema.json())
                 for d in dates for name in reports]
-        record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, COMMIT_SCHEMA.fields)])
+                   for r in rows]
+        record = self.spark.range(1).select(F.inline(F.array(*structs))).coalesce(1)
         record.write.mode("append").parquet(self.commit_path)
         return self.commits().where(F.col("run_id") == run_id)
 
