@@ -198,9 +198,20 @@ CTES = {
 }
 
 
-def with_ctes(final: str) -> str:
-    """One statement: every shared step as a CTE, then the final select."""
-    body = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in CTES.items())
+CTES["fund_breaks_final"] = (f"SELECT * EXCLUDE (custodian_type) FROM fund_breaks_pre "
+                             f"WHERE custodian_type IS DISTINCT FROM '{R.fund_quota_type}'")
+CTES["managed_final"] = f"SELECT * FROM managed_pre WHERE instrument_type IS DISTINCT FROM '{R.fund_quota_type}'"
+CTES["holder_q"] = """SELECT instrument, tax_id, CAST(sum(coalesce(quantity, 0)) AS DECIMAL(34,8)) AS quantity
+      FROM holder_pos WHERE tax_id IS NOT NULL AND instrument IS NOT NULL GROUP BY instrument, tax_id"""
+CTES["valued"] = """SELECT l.*, s.nominal_price,
+        CAST(CAST(l.quantity AS DECIMAL(20,8)) * s.nominal_price AS DECIMAL(38,11)) AS value
+      FROM ledger_pos l LEFT JOIN securities s USING (security_id)"""
+
+
+def with_ctes(final: str, extra: dict[str, str] | None = None) -> str:
+    """One statement: every shared step (and any ``extra`` step) as a CTE, then the final select."""
+    steps = {**CTES, **(extra or {})}
+    body = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in steps.items())
     return f"WITH {body}\n{final}"
 
 
