@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from posrecon.functions.scalar import strip_ws
 from posrecon.plans import reports
-from posrecon.plans.daily import inputs_for_day
+from posrecon.plans.daily import inputs_for_day, shared_inputs_for_day
 from posrecon.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from posrecon.schemas import NOTIONAL, QTY, SUM_QTY
 from posrecon.sources import feeds
@@ -98,7 +98,7 @@ def exposure_by_type(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 def ledger_custody_coverage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                             run_date: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per managed client, the share of its ledger instruments the custodian confirms exactly."""
-    inp = inputs_for_day(spark, data_dir, as_of, run_date, rules)
+    inp = shared_inputs_for_day(spark, data_dir, as_of, run_date, rules)
     held = (inp.ledger_positions.where(F.col("tax_id").isNotNull())
             .join(inp.fund_clients.select("client_id").distinct(), "client_id", "left_anti")
             .select("as_of", "client_id", "tax_id", "instrument").distinct())
@@ -160,7 +160,7 @@ def sampled_break_audit(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
     Each row is kept when a hash of its key and the seed falls below
     ``fraction``, so the sample does not depend on partitioning.
     """
-    mb = reports.managed_breaks(inputs_for_day(spark, data_dir, as_of, run_date, rules))
+    mb = reports.managed_breaks(shared_inputs_for_day(spark, data_dir, as_of, run_date, rules))
     h = F.xxhash64(F.lit(seed), "tax_id", "instrument", "client_id")
     u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
     return (mb.where(u < F.lit(fraction))
@@ -170,7 +170,7 @@ def sampled_break_audit(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
 def top_breaks_by_notional(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, k: int = 100,
                            run_date: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One day's managed breaks ranked by the nominal value of the difference; the ``k`` largest."""
-    inp = inputs_for_day(spark, data_dir, as_of, run_date, rules)
+    inp = shared_inputs_for_day(spark, data_dir, as_of, run_date, rules)
     pairs = reports.managed_breaks(inp).select("as_of", "tax_id", "instrument", "diff").distinct()
     price = inp.live_types.select("as_of", "instrument", "price")
     valued = (pairs.join(price, ["as_of", "instrument"]).where(F.col("price").isNotNull())
@@ -184,7 +184,7 @@ def top_breaks_by_notional(spark: SparkSession, data_dir: str, as_of: date = DEF
 def fund_holdings_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                           run_date: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per registered fund: custody and ledger instruments and quantity, and its number of breaks."""
-    inp = inputs_for_day(spark, data_dir, as_of, run_date, rules)
+    inp = shared_inputs_for_day(spark, data_dir, as_of, run_date, rules)
     fp = inp.fund_positions.where(F.col("tax_id").isNotNull())
     cust = (fp.groupBy("as_of", "tax_id")
             .agg(F.min_by("fund_name", F.struct("volume", "line_no", "file_name")).alias("fund_name"),

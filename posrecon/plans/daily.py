@@ -27,6 +27,17 @@ def inputs_for_day(spark: SparkSession, data_dir: str, as_of: date, run_date: da
     return ReconInputs(Tables.from_parquet(spark, data_dir), Scope.day(as_of, run_date), rules, persist)
 
 
+def shared_inputs_for_day(spark: SparkSession, data_dir: str, as_of: date, run_date: date | None = None,
+                          rules: Rules = DEFAULT_RULES) -> ReconInputs:
+    """Inputs for a report that reads them in several branches.
+
+    The parsed feeds, ledger positions, comparison and dimensions are built
+    once, independent ones side by side, and checkpointed, so the report's
+    plan reads each of them once instead of re-parsing the feeds per branch.
+    """
+    return inputs_for_day(spark, data_dir, as_of, run_date, rules, persist="checkpoint").prepare()
+
+
 def _drop_as_of(df: DataFrame) -> DataFrame:
     return df.drop("as_of")
 
@@ -116,13 +127,13 @@ def holder_dimension(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 def fund_breaks(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                 run_date: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fund holdings where custodian and ledger differ, per fund tax id and instrument."""
-    return _drop_as_of(reports.fund_breaks(inputs_for_day(spark, data_dir, as_of, run_date, rules)))
+    return _drop_as_of(reports.fund_breaks(shared_inputs_for_day(spark, data_dir, as_of, run_date, rules)))
 
 
 def managed_breaks(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                    run_date: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Managed-portfolio holdings where the holder file and the ledger differ, ordered by instrument, client."""
-    df = reports.managed_breaks(inputs_for_day(spark, data_dir, as_of, run_date, rules))
+    df = reports.managed_breaks(shared_inputs_for_day(spark, data_dir, as_of, run_date, rules))
     return _drop_as_of(df).orderBy("instrument", "client_id")
 
 
@@ -135,7 +146,7 @@ def house_account_positions(spark: SparkSession, data_dir: str, as_of: date = DE
 def missing_at_custodian(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                          run_date: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ledger assets the custodian does not hold, per held security, with nominal value."""
-    return _drop_as_of(reports.missing_at_custodian(inputs_for_day(spark, data_dir, as_of, run_date, rules)))
+    return _drop_as_of(reports.missing_at_custodian(shared_inputs_for_day(spark, data_dir, as_of, run_date, rules)))
 
 
 def missing_in_ledger(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,

@@ -35,7 +35,7 @@ HISTORY_COLUMNS = HISTORY_SCHEMA.fieldNames()
 
 
 def span_inputs(spark: SparkSession, data_dir: str, first: date, last: date, rules: Rules,
-                persist: bool = True) -> ReconInputs:
+                persist: bool | str = True) -> ReconInputs:
     return ReconInputs(Tables.from_parquet(spark, data_dir), Scope.span(first, last), rules, persist)
 
 
@@ -125,7 +125,7 @@ BREAK_SUMMARY_REPORTS = ("instrument_breaks", "fund_breaks", "managed_breaks")
 def daily_break_summary(spark: SparkSession, data_dir: str, first: date = DEFAULT_FIRST_AS_OF,
                         last: date = DEFAULT_LAST_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per business day and break report: how many breaks, in which direction, and their size."""
-    inp = span_inputs(spark, data_dir, first, last, rules, persist=False)
+    inp = span_inputs(spark, data_dir, first, last, rules, persist="checkpoint").prepare()
     parts = [
         reconcile.nonzero_breaks(inp.instrument_recon).select("as_of", "diff", F.lit("instrument_breaks").alias("report")),
         reports.fund_breaks(inp).select("as_of", "diff", F.lit("fund_breaks").alias("report")),

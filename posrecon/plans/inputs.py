@@ -2,12 +2,23 @@
 
 Each input is built once, lazily, and reused by every report of the run:
 parsed feeds, the ledger positions, the instrument comparison and the two
-dimensions.  ``persist`` keeps the ones reused by several reports, so a
-daily run of five reports reads the feeds and the ledger once.
+dimensions.  ``persist`` decides how the ones reused by several reports are
+kept, so a run of several reports reads the feeds and the ledger once:
+
+* ``False``: not kept; every branch of a plan rebuilds them (fine for a
+  query that uses each input once).
+* ``True`` or ``"cache"``: kept in executor memory and disk until
+  :meth:`ReconInputs.release`, for jobs that write their results before
+  returning.
+* ``"checkpoint"``: written once to the session's checkpoint directory when
+  first used, which cuts their lineage and survives lost executors.  For
+  queries that return a lazy DataFrame reading an input in several branches,
+  since nothing has to be released.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -16,13 +27,14 @@ from pyspark.sql import functions as F
 
 from posrecon.operators import custody, dimensions, ledger, reconcile
 from posrecon.rules import DEFAULT_RULES, Rules
+from posrecon.session import ensure_checkpoint_dir
 from posrecon.scope import Scope
 from posrecon.sources import feeds
 from posrecon.sources.tables import Tables
 
 
 class ReconInputs:
-    def __init__(self, tables: Tables, scope: Scope, rules: Rules = DEFAULT_RULES, persist: bool = False,
+    def __init__(self, tables: Tables, scope: Scope, rules: Rules = DEFAULT_RULES, persist: bool | str = False,
                  custody_rows: DataFrame | None = None):
         self.tables = tables
         self.scope = scope
@@ -34,11 +46,31 @@ class ReconInputs:
             self.__dict__["custody_rows"] = custody_rows
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        if self._persist == "checkpoint":
+            ensure_checkpoint_dir(df.sparkSession)
+            return df.checkpoint(eager=True)
         if self._persist:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._persisted.append(df)
         return df
 
+    # Shared inputs in the order they can be built: each wave only reads the
+    # waves before it, so the inputs of one wave are built side by side.
+    WAVES = (("custody_rows", "manager_holder_rows", "ledger_positions"),
+             ("fund_positions",),
+             ("instrument_view", "holder_dim"))
+
+    def prepare(self, waves: tuple[tuple[str, ...], ...] = WAVES) -> "ReconInputs":
+        """Build the shared inputs now, running the independent ones as concurrent Spark jobs.
+
+        Useful with ``persist="checkpoint"``, where building an input runs a
+        job; with the other modes inputs stay lazy and this only plans them.
+        """
+        with ThreadPoolExecutor(max_workers=max(len(w) for w in waves)) as pool:
+            for wave in waves:
+                list(pool.map(lambda name: getattr(self, name), wave))
+        return self
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()

@@ -116,8 +116,8 @@ def missing_at_custodian(inp: ReconInputs) -> DataFrame:
 
 
 def missing_in_ledger(inp: ReconInputs) -> DataFrame:
-    inst = reconcile.custodian_only(inp.instrument_recon).select("as_of", "instrument")
-    out = (inst.join(inp.instrument_dim, ["as_of", "instrument"], "left")
+    # Comparison and descriptions share one row per (as_of, instrument): one pass, no self-join.
+    out = (reconcile.custodian_only(inp.instrument_view)
            .select("as_of", "instrument", F.col("custodian_type").alias("instrument_type"), "issue_date",
                    F.col("custodian_maturity").alias("maturity_date")))
     return out.where(not_type("instrument_type", inp.rules.fund_quota_type)).select(*MISSING_IN_LEDGER_COLUMNS)
