@@ -1,7 +1,8 @@
 """The daily reconciliation job, its backfill over a date range, and the ledger snapshot.
 
 The daily job reconciles the previous business day: it checks that all four
-feeds delivered, parses them, builds the shared inputs once (persisted), runs
+feeds delivered, parses them, builds the shared inputs once (checkpointed, so a
+lost executor does not send the reports back to the raw feeds), runs
 the five reports and publishes them atomically in a :class:`ReportStore`.
 A backfill runs the same plan for many dates in chunks: one pass per chunk
 covers all of its dates, and dates already committed are not rebuilt.
@@ -78,7 +79,7 @@ def run_reconciliation(spark: SparkSession, tables: Tables, store: ReportStore,
     """Reconcile ``dates`` in one pass and commit their reports; returns the commit records."""
     check_feeds(tables, dates, rules)
     scope = Scope(tuple(dates), run_date)
-    inp = ReconInputs(tables, scope, rules, persist=True)
+    inp = ReconInputs(tables, scope, rules, persist="checkpoint").prepare()
     try:
         run_dates = {d: run_date or next_business_date(d) for d in dates}
         return store.write_run(build_reports(inp), dates, run_dates)
