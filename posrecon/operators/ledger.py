@@ -16,8 +16,9 @@ def security_master(securities: DataFrame, security_types: DataFrame,
     """Securities with a known type, a non-blank code and no government type pattern.
 
     Maturity is not tested here, so the result serves every run date; see
-    :func:`live_securities`.  The type table is small and fixed, so it is
-    broadcast.
+    :func:`live_securities`.  The type table is a dimension: it carries no
+    broadcast hint, so Spark broadcasts it only while its size statistics stay
+    under the broadcast threshold and shuffles both sides beyond it.
     """
     types = security_types.select("type_id", strip_ws("type_name").alias("type_name"))
     upper = F.upper(F.col("type_name"))
@@ -26,7 +27,7 @@ def security_master(securities: DataFrame, security_types: DataFrame,
         c = upper.contains(p.upper())
         gov = c if gov is None else gov | c
     code = strip_ws("instrument")
-    return (securities.join(F.broadcast(types), "type_id")
+    return (securities.join(types, "type_id")
             .select("security_id", code.alias("instrument"), "type_name", "description",
                     "issue_date", "maturity_date", "nominal_price", "type_id")
             .where(F.col("instrument").isNotNull() & (F.col("instrument") != "") & ~gov))

@@ -88,7 +88,7 @@ def exposure_by_type(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
     """One day's ledger positions valued by security type (unknown types form one group)."""
     inp = inputs_for_day(spark, data_dir, as_of, run_date, rules)
     types = inp.ledger_tables.security_types.select("type_id", strip_ws("type_name").alias("type_name"))
-    v = _with_price(inp.ledger_positions, inp.ledger_tables.securities).join(F.broadcast(types), "type_id", "left")
+    v = _with_price(inp.ledger_positions, inp.ledger_tables.securities).join(types, "type_id", "left")
     return (v.groupBy("type_name")
             .agg(F.count(F.lit(1)).alias("positions"), F.countDistinct("client_id").alias("clients"),
                  F.coalesce(F.sum("_value"), F.lit(0)).cast(NOTIONAL).alias("notional"),
@@ -130,7 +130,7 @@ def approx_position_size_quantiles(spark: SparkSession, data_dir: str, as_of: da
     """Median, 90th and 99th percentile of ledger position size per security type."""
     inp = inputs_for_day(spark, data_dir, as_of, run_date, rules)
     types = inp.ledger_tables.security_types.select("type_id", strip_ws("type_name").alias("type_name"))
-    pos = inp.ledger_positions.join(F.broadcast(types), "type_id", "left")
+    pos = inp.ledger_positions.join(types, "type_id", "left")
     q = F.percentile_approx(F.col("quantity").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (pos.groupBy("type_name").agg(F.count(F.lit(1)).alias("positions"), q.alias("_q"))
             .select("type_name", "positions", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
