@@ -25,6 +25,7 @@ from posrecon.operators import reconcile
 from posrecon.plans.history import _day_index, break_history, span_inputs
 from posrecon.rules import DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF, DEFAULT_RULES, Rules
 from posrecon.schemas import SUM_QTY
+from posrecon.session import ensure_checkpoint_dir
 
 FEATURES = ["log_abs_diff", "positive", "one_sided", "relative_diff", "is_fund", "ledger_changed",
             "instrument_breaks", "holder_breaks"]
@@ -77,20 +78,20 @@ def break_persistence_model(spark: SparkSession, data_dir: str, first: date = DE
     Rows: as_of, report, tax_id, instrument, diff, label (NULL when the
     horizon passes the span), probability, split ('train', 'test' or 'score').
     """
-    feats = _new_breaks(spark, data_dir, first, last, horizon, rules).persist()
-    try:
-        days = sorted(r["_i"] for r in feats.where(F.col("label").isNotNull()).select("_i").distinct().collect())
-        if not days:
-            raise ValueError("the span is too short for the horizon")
-        cut = days[max(0, int(len(days) * train_share) - 1)]
-        split = (F.when(F.col("label").isNull(), "score").when(F.col("_i") <= cut, "train").otherwise("test"))
-        data = feats.withColumn("split", split)
-        model = Pipeline(stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
-        ]).fit(data.where(F.col("split") == "train"))
-        scored = model.transform(data).withColumn("probability", vector_to_array("probability")[1])
-        out = scored.select("as_of", "report", "tax_id", "instrument", "diff", "label", "probability", "split")
-        return out
-    finally:
-        feats.unpersist()
+    # Checkpointed: the training passes and the returned scores all read the
+    # features, and the scores are consumed after this function returns.
+    ensure_checkpoint_dir(spark)
+    feats = _new_breaks(spark, data_dir, first, last, horizon, rules).checkpoint()
+    # One row per labelled day (bounded by the span), to place the time split.
+    days = sorted(r["_i"] for r in feats.where(F.col("label").isNotNull()).select("_i").distinct().collect())
+    if not days:
+        raise ValueError("the span is too short for the horizon")
+    cut = days[max(0, int(len(days) * train_share) - 1)]
+    split = (F.when(F.col("label").isNull(), "score").when(F.col("_i") <= cut, "train").otherwise("test"))
+    data = feats.withColumn("split", split)
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+    ]).fit(data.where(F.col("split") == "train"))
+    scored = model.transform(data).withColumn("probability", vector_to_array("probability")[1])
+    return scored.select("as_of", "report", "tax_id", "instrument", "diff", "label", "probability", "split")
