@@ -63,3 +63,33 @@ def test_similar_names_equals_all_pairs(spark):
         if s >= 0.5:
             want[(a, b)] = round(s, 9)
     assert got == want
+
+
+def test_holder_name_matching_equals_all_pairs(spark, sf001):
+    from posrecon.functions.scalar import strip_ws
+    from posrecon.rules import DEFAULT_RULES
+    from posrecon.sources import feeds
+
+    lines = spark.read.parquet(f"{sf001}/holder_lines.parquet")
+    rows, _ = feeds.parse_holder(lines, prefixes=[DEFAULT_RULES.manager_prefix])
+    persons = spark.read.parquet(f"{sf001}/persons.parquet")
+    known = {r[0] for r in persons.select(strip_ws("tax_id")).collect() if r[0] is not None}
+    unknown = {r["holder_name"] for r in rows.select("tax_id", "holder_name").collect()
+               if r["tax_id"] not in known and r["holder_name"]}
+    clients = [(r["client_id"], r["name"]) for r in
+               spark.read.parquet(f"{sf001}/portfolios.parquet").select("client_id", "name").collect()
+               if r["name"] is not None]
+    names = sorted(unknown | {n for _, n in clients})
+    tokens = {r["n"]: set(r["t"]) for r in spark.createDataFrame([(n,) for n in names], "n string")
+              .select("n", entities.name_tokens(F.col("n")).alias("t")).collect()}
+    per_holder = {}
+    for h in unknown:
+        scored = [(jaccard(tokens[h], tokens[n]), cid, n) for cid, n in clients
+                  if tokens[h] and tokens[n] and jaccard(tokens[h], tokens[n]) >= 0.5]
+        scored.sort(key=lambda x: (-x[0], x[1]))
+        per_holder[h] = scored
+    want = {(h, cid, n, round(s, 9), rank) for h, sc in per_holder.items()
+            for rank, (s, cid, n) in enumerate(sc, start=1)}
+    got = {(r["holder_name"], r["client_id"], r["client_name"], round(r["similarity"], 9), r["match_rank"])
+           for r in entities.holder_name_matching(spark, sf001).collect()}
+    assert want and got == want
