@@ -1,11 +1,16 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Each round every node takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), so even long
-chains collapse in a logarithmic number of rounds.  Labels are checkpointed
-each round to the shared checkpoint folder, which cuts the lineage and lets
-a lost executor be recovered without replaying earlier rounds.  The only
-value brought to the driver is the count of changed labels per round.
+Each round runs the two star steps of Kiveris et al. (2014) over links from a
+larger node to a smaller one.  The large step links every larger neighbour of
+a node to the smallest node around it; the small step links a node and its
+smaller neighbours to the smallest of them.  Components keep their nodes, the
+number of links never grows, and trees flatten into stars in a number of
+rounds that grows with the logarithm of the longest chain.
+
+The smallest neighbour comes from a partial aggregation, so a node with very
+many links is not gathered in one task.  Links are checkpointed each round to
+the shared checkpoint folder, which cuts the lineage.  Only two numbers per
+round reach the driver.
 """
 
 from __future__ import annotations
@@ -15,32 +20,44 @@ from pyspark.sql import functions as F
 
 from posrecon.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``edges`` (src, dst) of string node ids to (node, component) with the smallest node id as label."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = (both.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
-        from_neighbours = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
-                           .select(F.col("src").alias("node"), "label"))
-        step = (from_neighbours.unionByName(labels)
-                .groupBy("node").agg(F.min("label").alias("label")))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("_grand", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).count())
-        labels = jumped
-        if changed == 0:
+
+def _large_star(links: DataFrame) -> DataFrame:
+    around = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    lowest = around.groupBy("u").agg(F.min("v").alias("m"))
+    return (around.where(F.col("v") > F.col("u")).join(lowest, "u")
+            .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    others = (links.join(lowest, "hi").where(F.col("lo") != F.col("m"))
+              .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return others.unionByName(lowest.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def components_with_rounds(edges: DataFrame) -> tuple[DataFrame, int]:
+    """As :func:`connected_components`, with the number of rounds it took."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    known = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).checkpoint()
+    links = (known.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
+    state, rounds = None, 0
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        rounds += 1
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first()
+        if now == state:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+        state = now
+    nodes = known.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    labels = links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component")), rounds
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges`` (src, dst) of any ordered node type to (node, component), labelled by the smallest node.
+
+    Edges with a null end are ignored; a node linked only to itself is its own component.
+    """
+    return components_with_rounds(edges)[0]

@@ -3,27 +3,40 @@
 Jobs that write (ingest tables, reports, stream outboxes and checkpoints)
 place their output under one shared root.  It is read from the session:
 ``spark.checkpoint.dir`` when the cluster names one, else the context's
-checkpoint directory, else the SQL warehouse directory.  A machine-local
-temporary folder is never chosen, since executors on other hosts must see it.
+checkpoint directory, else the SQL warehouse directory.  On a cluster a
+machine-local folder is refused, since executors on other hosts must see it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Bumped when the layout of written state changes, so old state is not reused.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
+
+
+def choose_root(master: str, named: str | None, warehouse: str) -> str:
+    """The shared root: a folder the session names, else the warehouse where every task can see it.
+
+    The default warehouse is a folder of the machine that started the session.
+    That is fine when all tasks run there (a ``local`` master) and wrong on a
+    cluster, so there it is an error to name no shared folder.
+    """
+    if named:
+        return named.rstrip("/")
+    on_machine = "://" not in warehouse and not warehouse.startswith("hdfs:") or warehouse.startswith("file:")
+    if on_machine and not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share; "
+                         f"the warehouse {warehouse} lies on one machine")
+    return warehouse.rstrip("/")
 
 
 def work_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return choose_root(spark.sparkContext.master, named, spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -44,3 +57,19 @@ def job_dir(spark: SparkSession, job: str, *key_parts) -> str:
     """
     digest = hashlib.sha1("|".join(map(str, (STATE_VERSION, *key_parts))).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/posrecon/{job}/{digest}"
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder under the shared root for the files of one run of a job."""
+    return f"{work_root(spark)}/posrecon/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder of the shared root and read it back.
+
+    Later steps then start from files that outlive any executor, and several
+    of them can read the rows without computing them again.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

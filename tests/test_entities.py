@@ -1,10 +1,11 @@
 """Connected components and name matching against brute force."""
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
-from posrecon.operators.graph import connected_components
+from posrecon.operators.graph import components_with_rounds, connected_components
 from posrecon.plans import entities
 from tests.helpers import bag
 
@@ -36,6 +37,18 @@ def test_components_match_union_find_on_long_chain(spark):
     assert got == {k: min(n for n in want if want[n] == v) for k, v in want.items()}
 
 
+def test_long_chains_converge_in_few_rounds(spark):
+    n = 1000
+    order = list(range(n))
+    random.Random(5).shuffle(order)
+    ends_first = [i // 2 if i % 2 == 0 else n - 1 - i // 2 for i in range(n)]
+    for ids in (order, sorted(range(n), key=ends_first.__getitem__)):
+        chain = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+        components, rounds = components_with_rounds(chain)
+        assert rounds <= 20
+        assert components.where("component = 0").count() == n
+
+
 def test_entity_resolution_groups(spark, sf001):
     out = entities.holder_entity_resolution(spark, sf001)
     assert out.count() == spark.read.parquet(f"{sf001}/portfolios.parquet").count()
