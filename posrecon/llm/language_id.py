@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-# Cosines of unrelated vectors stay below this, so a lower one means none of the languages.
-MIN_SCORE = 0.1
+# Two standard deviations of the cosine of unrelated vectors: a lower one means none of the languages.
+MIN_SCORE = 2 / DIMENSIONS ** 0.5
 
 _CHUNK = 1_000_000  # characters and
 _DOCS = 256         # documents handled at once

@@ -32,7 +32,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _is_long(line: Column) -> Column:
-    return F.length(line) - F.length(F.translate(line, " ", "")) >= LONG - 1
+    return F.size(F.split(line, " ", LONG)) == LONG
 
 
 def chunks_of(text: Column | str) -> Column:
