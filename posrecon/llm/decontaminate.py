@@ -13,7 +13,6 @@ pass through one after the other.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
