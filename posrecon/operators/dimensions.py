@@ -48,36 +48,6 @@ def instrument_view(custodian_view: DataFrame, ledger_view: DataFrame) -> DataFr
                     "custodian_type", "issue_date", "custodian_maturity", "asset_name", "ledger_maturity")
 
 
-def instrument_dimension(recon: DataFrame, manager_custody_rows: DataFrame, fund_positions: DataFrame,
-                         ledger_positions: DataFrame) -> DataFrame:
-    """Per reconciled instrument: custodian type and dates, ledger short name and maturity.
-
-    Each attribute is the first non-null value in its own right, so one row may
-    mix lines.  Custodian order: the manager's file, then the fund file, each by
-    volume and line.  Ledger order: client, security, maturity (NULL last).
-    """
-    cols = ["as_of", "instrument", "instrument_type", "issue_date", "maturity_date"]
-    cust = (manager_custody_rows.select(*cols, feed_order(0).alias("_o"))
-            .unionByName(fund_positions.select(*cols, feed_order(1).alias("_o")))
-            .where(F.col("instrument").isNotNull())
-            .groupBy("as_of", "instrument")
-            .agg(first_non_null("instrument_type", F.col("_o")).alias("custodian_type"),
-                 first_non_null("issue_date", F.col("_o")).alias("issue_date"),
-                 first_non_null("maturity_date", F.col("_o")).alias("custodian_maturity")))
-    order = F.struct("client_id", "security_id", F.col("maturity_date").isNull(), "maturity_date")
-    led = (ledger_positions
-           .select("as_of", "instrument", "maturity_date", short_asset_name("description").alias("_short"),
-                   order.alias("_o"))
-           .groupBy("as_of", "instrument")
-           .agg(first_non_null("_short", F.col("_o")).alias("asset_name"),
-                first_non_null("maturity_date", F.col("_o")).alias("ledger_maturity")))
-    return (recon.select("as_of", "instrument")
-            .join(cust, ["as_of", "instrument"], "left")
-            .join(led, ["as_of", "instrument"], "left")
-            .select("as_of", "instrument", "custodian_type", "issue_date", "custodian_maturity",
-                    "asset_name", "ledger_maturity"))
-
-
 def _has_text(c: str):
     return F.col(c).isNotNull() & (F.col(c) != "")
 

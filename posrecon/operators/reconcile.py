@@ -57,11 +57,3 @@ def custodian_instrument_totals(manager_custody_rows: DataFrame, fund_positions:
     cols = ["as_of", "instrument", "quantity"]
     both = manager_custody_rows.select(*cols).unionByName(fund_positions.select(*cols))
     return totals(both, ["as_of", "instrument"], out="custodian_qty")
-
-
-def ledger_instrument_totals(ledger_positions: DataFrame) -> DataFrame:
-    return totals(ledger_positions, ["as_of", "instrument"], out="ledger_qty")
-
-
-def instrument_reconciliation(custodian_totals: DataFrame, ledger_totals: DataFrame) -> DataFrame:
-    return reconcile(custodian_totals, ledger_totals, ["as_of", "instrument"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from posrecon.functions.scalar import plain_decimal, previous_business_date, render_flag
+from posrecon.functions.scalar import plain_decimal, render_flag
 from posrecon.operators import custody, ledger, reconcile
 from posrecon.plans import reports
 from posrecon.plans.inputs import ReconInputs
@@ -155,10 +155,6 @@ def missing_in_ledger(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return _drop_as_of(reports.missing_in_ledger(inputs_for_day(spark, data_dir, as_of, run_date, rules)))
 
 
-def as_of_for_run(run_date: date) -> date:
-    return previous_business_date(run_date)
-
-
 def render_report(df: DataFrame) -> DataFrame:
     """Every value as text for a spreadsheet: 'NA' for missing, 'Sim'/'Não' flags,
     ``yyyy-MM-dd`` dates and plain decimals without trailing zeros."""

@@ -1,8 +1,8 @@
 """The daily reconciliation job, its backfill over a date range, and the ledger snapshot.
 
 The daily job reconciles the previous business day: it checks that all four
-feeds delivered, parses them, builds the shared inputs once (checkpointed, so a
-lost executor does not send the reports back to the raw feeds), runs
+feeds delivered, parses them once into typed tables (which keep the lines that
+cannot be read), builds the shared inputs once from there, runs
 the five reports and publishes them atomically in a :class:`ReportStore`.
 A backfill runs the same plan for many dates in chunks: one pass per chunk
 covers all of its dates, and dates already committed are not rebuilt.
@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from posrecon.functions.scalar import business_days, next_business_date, previous_business_date
 from posrecon.plans import reports
@@ -22,10 +23,17 @@ from posrecon.rules import (DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF, DEFAULT_RUL
 from posrecon.scope import Scope
 from posrecon.session import job_dir
 from posrecon.sinks.report_store import ReportStore
+from posrecon.sinks.tables import DatedTables
 from posrecon.sources import feeds
 from posrecon.sources.tables import Tables
 
 
+REJECTED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("prefix", T.StringType()),
+    T.StructField("reason", T.StringType()), T.StructField("line", T.StringType()), T.StructField("as_of", T.DateType()),
+])
+
+
 class MissingFeedError(RuntimeError):
     """A feed delivered no file for a date that is to be reconciled."""
 
@@ -45,10 +53,7 @@ def delivered_files(tables: Tables, dates: list[date], rules: Rules) -> DataFram
               "holder": tables.feeds.holder_lines}
     parts = []
     for label, kind, prefix in required_feeds(rules):
-        lines = source[kind.name]
-        pre = feeds.file_name_filter(kind, dates, [prefix])
-        files = feeds.file_attributes(lines.where(pre) if pre is not None else lines, kind)
-        files = files.where(F.col("as_of").isin(list(dates)) & (F.col("prefix") == prefix))
+        files = feeds.feed_files(source[kind.name], kind, dates, [prefix]).select("as_of", "file_name").distinct()
         parts.append(files.select(F.lit(label).alias("feed"), "as_of", "file_name"))
     out = parts[0]
     for p in parts[1:]:
@@ -56,16 +61,45 @@ def delivered_files(tables: Tables, dates: list[date], rules: Rules) -> DataFram
     return out
 
 
-def check_feeds(tables: Tables, dates: list[date], rules: Rules) -> None:
-    """Fail when any of the four feeds has no file for one of ``dates``."""
+def missing_feeds(tables: Tables, dates: list[date], rules: Rules) -> list[tuple[str, date]]:
+    """The (feed, date) pairs among the four feeds and ``dates`` for which no file came."""
     present = {(r["feed"], r["as_of"]) for r in
                delivered_files(tables, dates, rules).select("feed", "as_of").distinct().collect()}
-    missing = [(label, d) for d in dates for label, _, _ in required_feeds(rules) if (label, d) not in present]
+    return [(label, d) for d in dates for label, _, _ in required_feeds(rules) if (label, d) not in present]
+
+
+def fail_on(missing: list[tuple[str, date]]) -> None:
     if missing:
         listed = ", ".join(f"{label} {d.isoformat()}" for label, d in missing)
         raise MissingFeedError(f"no file delivered for: {listed}")
 
 
+def ingest_feeds(store: ReportStore, tables: Tables, dates: list[date], rules: Rules) -> dict[str, DataFrame]:
+    """Parse the feeds of ``dates`` once into typed tables beside the reports, rejected lines included.
+
+    Returns the readable rows as the inputs of a reconciliation.
+    """
+    lines, funds, manager = tables.feeds, [rules.funds_prefix], [rules.manager_prefix]
+    parsed = {
+        "custody_rows": feeds.custody_records(lines.custody_lines, dates, manager + funds),
+        "registry_rows": feeds.registry_records(lines.registry_lines, dates, funds),
+        "manager_holder_rows": feeds.holder_records(feeds.holder_body(lines.holder_lines, dates, manager)),
+    }
+    typed = DatedTables(store.spark, f"{store.root}/_feeds")
+    typed.publish(parsed, dates)
+    return {name: feeds.readable(typed.read(name, df.schema)).where(F.col("as_of").isin(dates))
+            for name, df in parsed.items()}
+
+
+def quarantined_lines(store: ReportStore, as_of: date) -> DataFrame:
+    """The feed lines of one date that the last reconciliation of it could not read."""
+    typed, parts = DatedTables(store.spark, f"{store.root}/_feeds"), []
+    for name, kind in (("custody_rows", feeds.CUSTODY), ("registry_rows", feeds.REGISTRY), ("manager_holder_rows", feeds.HOLDER)):
+        rows = typed.read(name, REJECTED_SCHEMA).where(F.col("as_of") == F.lit(as_of))
+        parts.append(feeds.rejected(rows, kind).drop("prefix"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def build_reports(inp: ReconInputs) -> dict[str, DataFrame]:
     return {name: fn(inp) for name, fn in reports.REPORTS.items()}
 
@@ -77,9 +111,8 @@ def report_store(spark: SparkSession, data_dir: str, rules: Rules, root: str | N
 def run_reconciliation(spark: SparkSession, tables: Tables, store: ReportStore, dates: list[date],
                        run_date: date | None, rules: Rules) -> DataFrame:
     """Reconcile ``dates`` in one pass and commit their reports; returns the commit records."""
-    check_feeds(tables, dates, rules)
     scope = Scope(tuple(dates), run_date)
-    inp = ReconInputs(tables, scope, rules, persist="checkpoint").prepare()
+    inp = ReconInputs(tables, scope, rules, persist="checkpoint", parsed=ingest_feeds(store, tables, dates, rules)).prepare()
     try:
         run_dates = {d: run_date or next_business_date(d) for d in dates}
         return store.write_run(build_reports(inp), dates, run_dates)
@@ -100,6 +133,7 @@ def daily_reconciliation(spark: SparkSession, data_dir: str, run_date: date = DE
     as_of = previous_business_date(run_date)
     tables = Tables.from_parquet(spark, data_dir)
     store = report_store(spark, data_dir, rules, store_root)
+    fail_on(missing_feeds(tables, [as_of], rules))
     committed = run_reconciliation(spark, tables, store, [as_of], run_date, rules)
     return _summary(committed)
 
@@ -111,15 +145,20 @@ def reconciliation_backfill(spark: SparkSession, data_dir: str, first: date = DE
 
     Dates already committed are skipped, so a stopped backfill started again
     resumes at the first incomplete date.  Each chunk of ``chunk_days`` dates
-    is one pass over the ledger and the feeds and one commit.
+    is one pass over the ledger and the feeds and one commit.  Dates that lack
+    a feed are left out and, once all others are committed, reported with a
+    :class:`MissingFeedError`; a later run adds them after delivery.
     """
     tables = Tables.from_parquet(spark, data_dir)
     store = report_store(spark, data_dir, rules, store_root)
     wanted = business_days(first, last)
     done = {r["as_of"] for r in store.current().select("as_of").distinct().collect()}
     todo = [d for d in wanted if d not in done]
+    missing = missing_feeds(tables, todo, rules) if todo else []
+    todo = [d for d in todo if d not in {day for _, day in missing}]
     for i in range(0, len(todo), max(1, chunk_days)):
         run_reconciliation(spark, tables, store, todo[i:i + chunk_days], None, rules)
+    fail_on(missing)
     cur = store.current()
     return _summary(cur.where(F.col("as_of").between(F.lit(first), F.lit(last))))
 
@@ -128,7 +167,3 @@ def current_report(spark: SparkSession, data_dir: str, report: str, as_of: date
                    rules: Rules = DEFAULT_RULES, store_root: str | None = None) -> DataFrame:
     """The published rows of one report for one date (or all dates)."""
     return report_store(spark, data_dir, rules, store_root).read_report(report, as_of)
-
-
-def as_of_of(run_date: date) -> date:
-    return previous_business_date(run_date)

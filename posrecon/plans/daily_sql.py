@@ -76,7 +76,7 @@ CTES = {
       FROM holder_files h JOIN holder_bounds b USING (file_name)
       WHERE h.as_of IS NOT NULL AND h.line_no > b.fn AND h.line_no < b.ln""",
     "holder_rows": f"""SELECT file_name, line_no, prefix, as_of, volume, {clean_tax('f[5]')} AS tax_id,
-        {ws('f[6]')} AS holder_name, {txt(7)} AS instrument_type, {txt(8)} AS instrument,
+        {txt(5)} AS holder_name, {txt(7)} AS instrument_type, {txt(8)} AS instrument,
         {qty(ws('f[12]'))} AS quantity, {txt(1)} AS client_account, f[5] AS raw_tax_id
       FROM holder_checked WHERE reason IS NULL""",
     "registry_files": _files("registry_lines", "DDADOS", r"\.CETIP21-SAP"),

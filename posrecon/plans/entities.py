@@ -8,8 +8,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,8 +52,8 @@ def holder_entity_resolution(spark: SparkSession, data_dir: str, rules: Rules =
 
 
 def name_tokens(name) -> F.Column:
-    """Distinct tokens of a normalised name: upper case, accents and punctuation removed."""
-    norm = F.regexp_replace(F.upper(F.translate(name, ACCENTED, PLAIN)), "[^A-Z0-9 ]", " ")
+    """Distinct tokens of a normalised name: upper case, Latin accents and punctuation removed; letters of every script stay."""
+    norm = F.regexp_replace(F.upper(F.translate(name, ACCENTED, PLAIN)), r"[^\p{L}\p{M}\p{N} ]", " ")
     return F.array_distinct(F.filter(F.split(F.trim(norm), " +"), lambda x: F.length(x) > 0))
 
 
@@ -72,16 +70,17 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float = 0.5) ->
              .unionByName(right.select(F.lit("r").alias("_side"), F.col("id"), name_tokens("name").alias("tokens")))
              .where(F.size("tokens") > 0))
     freq = sides.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
-    exploded = sides.select("_side", "id", "tokens", F.explode("tokens").alias("token")).join(freq, "token")
+    sized = sides.select("_side", "id", F.size("tokens").alias("n"), F.explode("tokens").alias("token")).join(freq, "token")
     w = Window.partitionBy("_side", "id").orderBy("_df", "token")
-    n = F.size("tokens")
-    prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
-    prefixes = exploded.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= prefix_len)
-    lp = prefixes.where(F.col("_side") == "l").select(F.col("id").alias("left_id"), "token",
-                                                      F.col("tokens").alias("_lt"))
-    rp = prefixes.where(F.col("_side") == "r").select(F.col("id").alias("right_id"), "token",
-                                                      F.col("tokens").alias("_rt"))
-    cand = lp.join(rp, "token").select("left_id", "right_id", "_lt", "_rt").dropDuplicates(["left_id", "right_id"])
+    prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1
+    prefixes = sized.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= prefix_len)
+    lp = prefixes.where(F.col("_side") == "l").select(F.col("id").alias("left_id"), "token", F.col("n").alias("_ln"))
+    rp = prefixes.where(F.col("_side") == "r").select(F.col("id").alias("right_id"), "token", F.col("n").alias("_rn"))
+    # Sets whose sizes differ too much cannot be similar enough, whatever they share.
+    fits = F.least("_ln", "_rn") >= F.lit(threshold) * F.greatest("_ln", "_rn")
+    cand = lp.join(rp, "token").where(fits).select("left_id", "right_id").distinct()
+    cand = (cand.join(sides.where(F.col("_side") == "l").select(F.col("id").alias("left_id"), F.col("tokens").alias("_lt")), "left_id")
+            .join(sides.where(F.col("_side") == "r").select(F.col("id").alias("right_id"), F.col("tokens").alias("_rt")), "right_id"))
     inter = F.size(F.array_intersect("_lt", "_rt"))
     union = F.size(F.array_union("_lt", "_rt"))
     sim = inter / union
@@ -110,8 +109,3 @@ def holder_name_matching(spark: SparkSession, data_dir: str, threshold: float =
                        "right_id")
             .select(F.col("left_id").alias("holder_name"), "client_id", "client_name", "similarity")
             .withColumn("match_rank", F.row_number().over(w)))
-
-
-def prefix_length(n: int, threshold: float) -> int:
-    """Number of rarest tokens a set of ``n`` tokens indexes for a Jaccard threshold."""
-    return n - math.ceil(threshold * n) + 1

@@ -21,7 +21,7 @@ from posrecon.rules import DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF, DEFAULT_RULE
 from posrecon.schemas import DIFF, QTY, SUM_DIFF, SUM_QTY
 from posrecon.scope import Scope
 from posrecon.session import job_dir
-from posrecon.sinks.tables import read_partitioned, write_partitions
+from posrecon.sinks.tables import DatedTables
 from posrecon.sources import feeds
 from posrecon.sources.tables import FeedTables, LedgerTables, Tables
 
@@ -55,14 +55,13 @@ def break_history(spark: SparkSession, data_dir: str, first: date = DEFAULT_FIRS
     A rerun over some dates rewrites those dates only.
     """
     inp = span_inputs(spark, data_dir, first, last, rules, persist="checkpoint").prepare()
-    path = out_dir or job_dir(spark, "break_history", data_dir, rules)
+    store = DatedTables(spark, out_dir or job_dir(spark, "break_history", data_dir, rules))
+    dates = business_days(first, last)
     try:
-        write_partitions(holder_breaks(inp), path, ["as_of"])
+        store.publish({"breaks": holder_breaks(inp)}, dates)
     finally:
         inp.release()
-    dates = business_days(first, last)
-    return (read_partitioned(spark, path, HISTORY_SCHEMA, HISTORY_COLUMNS)
-            .where(F.col("as_of").isin(dates)))
+    return store.read("breaks", HISTORY_SCHEMA).where(F.col("as_of").isin(dates))
 
 
 def _day_index(dates: list[date]):

@@ -35,15 +35,14 @@ from posrecon.sources.tables import Tables
 
 class ReconInputs:
     def __init__(self, tables: Tables, scope: Scope, rules: Rules = DEFAULT_RULES, persist: bool | str = False,
-                 custody_rows: DataFrame | None = None):
+                 parsed: dict[str, DataFrame] | None = None):
         self.tables = tables
         self.scope = scope
         self.rules = rules
         self._persist = persist
         self._persisted: list[DataFrame] = []
-        if custody_rows is not None:
-            # Already parsed custody rows (for example, those received by a stream).
-            self.__dict__["custody_rows"] = custody_rows
+        # Feed rows that are parsed already, by the name of the property they stand for.
+        self.__dict__.update(parsed or {})
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if self._persist == "checkpoint":

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from posrecon import schemas
 from posrecon.rules import DEFAULT_AS_OF
 from posrecon.session import job_dir
-from posrecon.sinks.tables import write_partitions
+from posrecon.sinks.tables import DatedTables
 from posrecon.sources.ledger import scan_ledger_table
 
 SNAPSHOT_TABLES = ("position_history", "securities", "security_types", "portfolios", "persons")
@@ -38,20 +38,20 @@ def ledger_snapshot(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS
     reads the database, splitting the lots by client id range.
     """
     src = source or data_dir
-    root = out_dir or job_dir(spark, "ledger_snapshot", src)
-    counts = []
+    store = DatedTables(spark, out_dir or job_dir(spark, "ledger_snapshot", src))
+    tables = {}
     for name in SNAPSHOT_TABLES:
         if name == "position_history":
             where = date_predicate(src, "position_date", as_of)
             df = scan_ledger_table(spark, src, name, where, "client_id", num_partitions, properties)
         else:
             df = scan_ledger_table(spark, src, name, properties=properties)
-        write_partitions(df.withColumn("as_of", F.lit(as_of)), f"{root}/{name}", ["as_of"])
-        written = spark.read.parquet(f"{root}/{name}").where(F.col("as_of") == F.lit(as_of))
-        counts.append(written.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+        tables[name] = df.withColumn("as_of", F.lit(as_of))
+    store.publish(tables, [as_of])
+    out = None
+    for name, df in snapshot_tables(spark, store.root, as_of).items():
+        count = df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = count if out is None else out.unionByName(count)
     return out
 
 
@@ -59,6 +59,8 @@ def snapshot_tables(spark: SparkSession, root: str, as_of: date) -> dict[str, Da
     """The snapshot of one date, as DataFrames with the ledger's declared columns."""
     out = {}
     for name in SNAPSHOT_TABLES:
-        cols = [f.name for f in schemas.LEDGER_SCHEMAS[name].fields]
-        out[name] = spark.read.parquet(f"{root}/{name}").where(F.col("as_of") == F.lit(as_of)).select(*cols)
+        schema = schemas.LEDGER_SCHEMAS[name]
+        dated = T.StructType([*schema.fields, T.StructField("as_of", T.DateType())])
+        out[name] = (DatedTables(spark, root).read(name, dated).where(F.col("as_of") == F.lit(as_of))
+                     .select(*schema.fieldNames()))
     return out

@@ -16,15 +16,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from posrecon.sinks.tables import new_run_id, read_if_there
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("as_of", T.DateType()),
     T.StructField("report", T.StringType()),
@@ -36,10 +36,6 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def new_run_id() -> str:
-    return "run" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + uuid.uuid4().hex[:8]
-
-
 @dataclass
 class ReportStore:
     spark: SparkSession
@@ -54,10 +50,7 @@ class ReportStore:
 
     def commits(self) -> DataFrame:
         """Every commit record written so far (empty when none)."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return read_if_there(self.spark, COMMIT_SCHEMA, self.commit_path)
 
     def current(self) -> DataFrame:
         """For each date, the commit records of its latest committed run."""

@@ -30,7 +30,6 @@ from posrecon.functions.scalar import (
     null_if_empty,
     parse_decimal_comma,
     strip_ws,
-    valid_decimal_comma,
 )
 
 
@@ -40,6 +39,7 @@ class FeedKind:
     kind: str
     extension: str
     min_fields: int
+    quantity_field: int | None = None
 
     @property
     def pattern(self) -> str:
@@ -47,8 +47,8 @@ class FeedKind:
         return rf"^([0-9]{{5}})_([0-9]{{6}})_{self.kind}_([0-9]+){ext}$"
 
 
-CUSTODY = FeedKind("custody", "DPOSICAOCUSTODIA", ".CETIP", schemas.CUSTODY_FIELDS)
-HOLDER = FeedKind("holder", "DPOSCUSTANALITICO", ".SIC", schemas.HOLDER_FIELDS)
+CUSTODY = FeedKind("custody", "DPOSICAOCUSTODIA", ".CETIP", schemas.CUSTODY_FIELDS, 13)
+HOLDER = FeedKind("holder", "DPOSCUSTANALITICO", ".SIC", schemas.HOLDER_FIELDS, 11)
 REGISTRY = FeedKind("registry", "DDADOS", ".CETIP21-SAP", schemas.REGISTRY_FIELDS)
 FEEDS = (CUSTODY, HOLDER, REGISTRY)
 
@@ -80,41 +80,28 @@ def file_name_filter(feed: FeedKind, dates: Iterable[date] | None = None,
     return out
 
 
-def file_attributes(lines: DataFrame, feed: FeedKind) -> DataFrame:
-    """One row per file of the feed: ``prefix``, ``as_of`` and ``volume`` parsed from its name.
-
-    The name is parsed once per file rather than once per line; the result has
-    one small row per delivered file.
-    """
-    name = F.col("file_name")
-    return (lines.select("file_name").distinct()
-            .where(name.rlike(feed.pattern))
-            .select("file_name",
-                    F.regexp_extract(name, feed.pattern, 1).alias("prefix"),
-                    F.try_to_date(F.concat(F.lit("20"), F.regexp_extract(name, feed.pattern, 2)),
-                                  "yyyyMMdd").alias("as_of"),
-                    F.regexp_extract(name, feed.pattern, 3).try_cast("int").alias("volume"))
-            .where(F.col("as_of").isNotNull()))
-
-
 def feed_files(lines: DataFrame, feed: FeedKind, dates: Iterable[date] | None = None,
                prefixes: Iterable[str] | None = None) -> DataFrame:
-    """Lines of the files of one feed, with ``prefix``, ``as_of`` and ``volume`` from the name.
+    """Lines of the files of one feed, with ``prefix``, ``as_of`` and ``volume`` read from the file name.
 
-    A cheap name predicate narrows the scan first (pushed to Parquet when dates
-    are given); the per-file attribute table is broadcast, since it has one
-    row per file, never per line.
+    With dates given, a name predicate narrows the scan first and reaches Parquet.
     """
-    lines = lines.where(F.col("file_name").contains(f"_{feed.kind}_"))
+    name = F.col("file_name")
+    part = lambda n: F.regexp_extract(name, feed.pattern, n)
     pre = file_name_filter(feed, dates, prefixes)
+    lines = lines.where(name.contains(f"_{feed.kind}_"))
     if pre is not None:
         lines = lines.where(pre)
-    files = file_attributes(lines, feed)
+    files = (lines.where(name.rlike(feed.pattern))
+             .withColumn("prefix", F.substring(name, 1, 5))
+             .withColumn("as_of", F.try_to_date(F.concat(F.lit("20"), F.substring(name, 7, 6)), "yyyyMMdd"))
+             .withColumn("volume", part(3).try_cast("int"))
+             .where(F.col("as_of").isNotNull()))
     if dates is not None:
         files = files.where(F.col("as_of").isin(list(dates)))
     if prefixes is not None:
         files = files.where(F.col("prefix").isin(list(prefixes)))
-    return lines.join(F.broadcast(files), "file_name")
+    return files
 
 
 def _fields(line: Column) -> Column:
@@ -130,108 +117,129 @@ def _text(n: int) -> Column:
     return null_if_empty(strip_ws(_field(n)))
 
 
-def _reason(min_fields: int, quantity_field: int | None) -> Column:
-    short = F.size(F.col("_f")) < min_fields
-    if quantity_field is None:
-        return F.when(short, F.lit("too_few_fields"))
-    bad = ~valid_decimal_comma(strip_ws(_field(quantity_field)))
-    return F.when(short, F.lit("too_few_fields")).when(bad, F.lit("bad_quantity"))
+def reject_reason(feed: FeedKind) -> Column:
+    """Why ``line`` cannot be read, else NULL.
 
+    A quantity is readable when it is empty or decimal-comma text that fits the quantity type.
+    """
+    fields = _fields(F.col("line"))
+    reason = F.when(F.size(fields) < feed.min_fields, F.lit("too_few_fields"))
+    if feed.quantity_field is None:
+        return reason
+    text = F.get(fields, feed.quantity_field)
+    return reason.when((text != "") & parse_decimal_comma(text).isNull(), F.lit("bad_quantity"))
 
-def _split(df: DataFrame, feed: FeedKind, reason: Column) -> tuple[DataFrame, DataFrame]:
-    parsed = df.withColumn("_f", _fields(F.col("line"))).withColumn("_reason", reason)
-    quarantine = (parsed.where(F.col("_reason").isNotNull())
-                  .select(F.lit(feed.name).alias("feed"), "file_name", "line_no",
-                          F.col("_reason").alias("reason"), "line", "prefix", "as_of"))
-    return parsed.where(F.col("_reason").isNull()), quarantine
 
+def _records(lines: DataFrame, feed: FeedKind, columns: list[Column]) -> DataFrame:
+    """Typed columns of every line, with ``reason`` and ``line`` filled for those that cannot be read."""
+    parsed = lines.withColumn("_f", _fields(F.col("line"))).withColumn("reason", reject_reason(feed))
+    return parsed.select("file_name", "line_no", "prefix", "as_of", "volume", *columns, "reason",
+                         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
 
-def parse_custody(lines: DataFrame, dates: Iterable[date] | None = None,
-                  prefixes: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Custodian position files to typed rows and a quarantine.
+
+def readable(records: DataFrame) -> DataFrame:
+    """Typed rows of the lines that can be read."""
+    return records.where(F.col("reason").isNull()).drop("reason", "line")
+
+
+def rejected(records: DataFrame, feed: FeedKind) -> DataFrame:
+    """The lines that cannot be read, with the reason."""
+    return (records.where(F.col("reason").isNotNull())
+            .select(F.lit(feed.name).alias("feed"), "file_name", "line_no", "reason", "line", "prefix", "as_of"))
+
+
+def custody_records(lines: DataFrame, dates: Iterable[date] | None = None,
+                    prefixes: Iterable[str] | None = None) -> DataFrame:
+    """Every line of the custodian position files, typed or rejected.
 
     Keeps fields 0 short name, 1 account, 3 instrument type, 4 instrument,
-    8 issue date, 9 maturity, 13 quantity.  A line with fewer than 14 fields
-    or a quantity that is not decimal-comma text is rejected.
+    8 issue date, 9 maturity, 13 quantity.
     """
-    files = feed_files(lines, CUSTODY, dates, prefixes)
-    ok, quarantine = _split(files, CUSTODY, _reason(CUSTODY.min_fields, 13))
-    rows = ok.select(
-        "file_name", "line_no", "prefix", "as_of", "volume",
+    return _records(feed_files(lines, CUSTODY, dates, prefixes), CUSTODY, [
         _text(0).alias("short_name"),
         _text(1).alias("account"),
         _text(3).alias("instrument_type"),
         _text(4).alias("instrument"),
         compact_date(strip_ws(_field(8))).alias("issue_date"),
         compact_date(strip_ws(_field(9))).alias("maturity_date"),
-        parse_decimal_comma(strip_ws(_field(13))).alias("quantity"),
-    )
-    return rows, quarantine
+        parse_decimal_comma(_field(13)).alias("quantity"),
+    ])
 
 
-def file_bounds(lines: DataFrame) -> DataFrame:
-    """First and last line number of every file: one small row per file."""
-    return lines.groupBy("file_name").agg(F.min("line_no").alias("_first_no"),
-                                           F.max("line_no").alias("_last_no"))
+def holder_lines_marked(lines: DataFrame, dates: Iterable[date] | None = None,
+                        prefixes: Iterable[str] | None = None) -> DataFrame:
+    """Lines of the analytical holder files; ``detail`` is false for each file's first and last line."""
+    files = feed_files(lines, HOLDER, dates, prefixes)
+    bounds = (files.groupBy("file_name")
+              .agg(F.min("line_no").alias("_first_no"), F.max("line_no").alias("_last_no")))
+    return (files.join(bounds, "file_name")
+            .withColumn("detail", (F.col("line_no") > F.col("_first_no")) & (F.col("line_no") < F.col("_last_no")))
+            .drop("_first_no", "_last_no"))
 
 
 def holder_body(lines: DataFrame, dates: Iterable[date] | None = None,
                 prefixes: Iterable[str] | None = None) -> DataFrame:
-    """Holder file lines other than each file's first and last line.
-
-    The bounds table has one row per file, so it is broadcast: joining on the
-    file name with a shuffle would send a whole file to one task.
-    """
-    files = feed_files(lines, HOLDER, dates, prefixes)
-    bounds = file_bounds(files)
-    return (files.join(F.broadcast(bounds), "file_name")
-            .where((F.col("line_no") > F.col("_first_no")) & (F.col("line_no") < F.col("_last_no")))
-            .drop("_first_no", "_last_no"))
+    """Holder file lines other than each file's first and last line."""
+    return holder_lines_marked(lines, dates, prefixes).where("detail").drop("detail")
 
 
-def parse_holder(lines: DataFrame, dates: Iterable[date] | None = None,
-                 prefixes: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Analytical holder files to typed holder positions and a quarantine.
+def holder_records(body: DataFrame) -> DataFrame:
+    """Every holder detail line (header and trailer already removed), typed or rejected.
 
     Keeps 4 tax id (cleaned), 5 holder name, 7 type, 8 instrument, 11 quantity;
     1 client account is kept for holder linkage.
     """
-    return parse_holder_body(holder_body(lines, dates, prefixes))
-
-
-def parse_holder_body(body: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantine of holder detail lines (header and trailer already removed)."""
-    ok, quarantine = _split(body, HOLDER, _reason(HOLDER.min_fields, 11))
-    rows = ok.select(
-        "file_name", "line_no", "prefix", "as_of", "volume",
+    return _records(body, HOLDER, [
         clean_tax_id(_field(4)).alias("tax_id"),
-        strip_ws(_field(5)).alias("holder_name"),
+        _text(5).alias("holder_name"),
         _text(7).alias("instrument_type"),
         _text(8).alias("instrument"),
-        parse_decimal_comma(strip_ws(_field(11))).alias("quantity"),
+        parse_decimal_comma(_field(11)).alias("quantity"),
         _text(1).alias("client_account"),
         _field(4).alias("raw_tax_id"),
-    )
-    return rows, quarantine
+    ])
 
 
-def parse_registry(lines: DataFrame, dates: Iterable[date] | None = None,
-                   prefixes: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Fund registry files to typed rows (raw and cleaned tax ids) and a quarantine.
+def registry_records(lines: DataFrame, dates: Iterable[date] | None = None,
+                     prefixes: Iterable[str] | None = None) -> DataFrame:
+    """Every line of the fund registry files but the headers, typed (raw and cleaned tax ids) or rejected.
 
-    Line 1 of each file is the header.  Nothing is deduplicated here.
+    Nothing is deduplicated here.
     """
-    files = feed_files(lines, REGISTRY, dates, prefixes).where(F.col("line_no") != 1)
-    ok, quarantine = _split(files, REGISTRY, _reason(REGISTRY.min_fields, None))
-    rows = ok.select(
-        "file_name", "line_no", "prefix", "as_of", "volume",
+    return _records(feed_files(lines, REGISTRY, dates, prefixes).where(F.col("line_no") != 1), REGISTRY, [
         _text(0).alias("account"),
         _text(1).alias("name"),
         _field(2).alias("raw_tax_id"),
         clean_tax_id(_field(2)).alias("tax_id"),
         _text(3).alias("short_name"),
-    )
-    return rows, quarantine
+    ])
+
+
+def _both(records: DataFrame, feed: FeedKind) -> tuple[DataFrame, DataFrame]:
+    return readable(records), rejected(records, feed)
+
+
+def parse_custody(lines: DataFrame, dates: Iterable[date] | None = None,
+                  prefixes: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Custodian position files to typed rows and a quarantine."""
+    return _both(custody_records(lines, dates, prefixes), CUSTODY)
+
+
+def parse_holder(lines: DataFrame, dates: Iterable[date] | None = None,
+                 prefixes: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Analytical holder files to typed holder positions and a quarantine."""
+    return parse_holder_body(holder_body(lines, dates, prefixes))
+
+
+def parse_holder_body(body: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantine of holder detail lines (header and trailer already removed)."""
+    return _both(holder_records(body), HOLDER)
+
+
+def parse_registry(lines: DataFrame, dates: Iterable[date] | None = None,
+                   prefixes: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fund registry files to typed rows and a quarantine."""
+    return _both(registry_records(lines, dates, prefixes), REGISTRY)
 
 
 CUSTODY_COLUMNS = ("file_name", "line_no", "prefix", "as_of", "short_name", "account",

@@ -1,15 +1,13 @@
 """Instrument-level reconciliation kept up to date while custodian files stream in.
 
-Each micro-batch parses its custody lines and stores them under the batch id
+Each micro-batch stores its custody lines by date under the batch id
 (overwritten on replay, so a replayed batch is not counted twice).  The dates
-the batch touches are then reconciled again from everything received for
-them, against the static ledger and registry, and their result partitions
-are replaced.  Dates no batch touched are left alone.
+of its files are then reconciled again from everything received for them,
+against the static ledger and registry, and their results are replaced.  Dates no batch touched are left alone.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +17,7 @@ from posrecon.plans.inputs import ReconInputs
 from posrecon.rules import DEFAULT_RULES, Rules
 from posrecon.scope import Scope
 from posrecon.session import job_dir
-from posrecon.sinks.tables import write_partitions
+from posrecon.sinks.tables import DatedTables
 from posrecon.sources import feeds
 from posrecon.sources.tables import Tables
 from posrecon.streaming.sources import table_stream
@@ -30,25 +28,26 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("ledger_qty", schemas.QTY), T.StructField("diff", schemas.DIFF),
     T.StructField("as_of", T.DateType()),
 ])
-CUSTODY_ROW_COLUMNS = ["file_name", "line_no", "prefix", "as_of", "volume", "short_name", "account",
-                       "instrument_type", "instrument", "issue_date", "maturity_date", "quantity"]
+RECEIVED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()), T.StructField("as_of", T.DateType()), T.StructField("batch", T.LongType()),
+])
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, tables: Tables,
                   rules: Rules) -> None:
-    rows, _ = feeds.parse_custody(batch, prefixes=[rules.manager_prefix, rules.funds_prefix])
-    (rows.select(*CUSTODY_ROW_COLUMNS).withColumn("batch", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(f"{root}/received"))
-    dates = sorted(r["as_of"] for r in
-                   spark.read.parquet(f"{root}/received").where(F.col("batch") == batch_id)
-                   .select("as_of").distinct().collect())
+    """Keep the batch's custody lines by date and reconcile the dates of its files again."""
+    prefixes = [rules.manager_prefix, rules.funds_prefix]
+    (feeds.feed_files(batch, feeds.CUSTODY, prefixes=prefixes).select("file_name", "line_no", "line", "as_of")
+     .write.mode("overwrite").partitionBy("as_of").parquet(f"{root}/received/batch={batch_id}"))
+    received = spark.read.schema(RECEIVED_SCHEMA).parquet(f"{root}/received")
+    dates = sorted(r["as_of"] for r in received.where(F.col("batch") == batch_id).select("as_of").distinct().collect())
     if not dates:
         return
-    received = (spark.read.parquet(f"{root}/received").where(F.col("as_of").isin(dates))
-                .select(*CUSTODY_ROW_COLUMNS))
-    inp = ReconInputs(tables, Scope(tuple(dates)), rules, custody_rows=received)
-    write_partitions(inp.instrument_recon.select(*RESULT_COLUMNS), f"{root}/result", ["as_of"])
+    lines = received.where(F.col("as_of").isin(dates)).select("file_name", "line_no", "line")
+    rows, _ = feeds.parse_custody(lines, dates, prefixes)
+    inp = ReconInputs(tables, Scope(tuple(dates)), rules, parsed={"custody_rows": rows})
+    DatedTables(spark, root).publish({"result": inp.instrument_recon.select(*RESULT_COLUMNS)}, dates)
 
 
 def streaming_break_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -60,7 +59,4 @@ def streaming_break_monitor(spark: SparkSession, data_dir: str, out_dir: str | N
     q = (src.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, root, tables, rules))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    try:
-        return spark.read.schema(RESULT_SCHEMA).parquet(f"{root}/result").select(*RESULT_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], RESULT_SCHEMA).select(*RESULT_COLUMNS)
+    return DatedTables(spark, root).read("result", RESULT_SCHEMA).select(*RESULT_COLUMNS)

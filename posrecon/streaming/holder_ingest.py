@@ -10,55 +10,61 @@ extremes are held.  State is one or two short rows per file, and no file is
 ever gathered in one task.
 
 Every output of batch ``n`` is written under ``batch=n`` with overwrite, and
-the state of batch ``n`` is derived only from the state of the batch before,
-so a batch replayed after a failure gives the same rows, once.
+its state holds only the files it touched, by date, derived from what earlier
+batches held for them; so a batch replayed after a failure gives the same rows, once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from posrecon import schemas
 from posrecon.session import job_dir
+from posrecon.sinks.tables import read_if_there
 from posrecon.sources import feeds
 from posrecon.streaming.sources import table_stream
 
 
-def _previous_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame:
-    empty = spark.createDataFrame([], schemas.FEED_LINES)
-    try:
-        st = spark.read.parquet(state_root)
-    except AnalysisException:
-        return empty
-    latest = [r[0] for r in st.where(F.col("batch") < batch_id).agg(F.max("batch")).collect()]
-    if not latest or latest[0] is None:
-        return empty
-    return st.where(F.col("batch") == latest[0]).select("file_name", "line_no", "line")
+STATE_SCHEMA = T.StructType([*schemas.FEED_LINES.fields, T.StructField("batch", T.LongType()),
+                             T.StructField("as_of", T.DateType())])
+ROWS_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("prefix", T.StringType()),
+    T.StructField("as_of", T.DateType()), T.StructField("tax_id", T.StringType()), T.StructField("holder_name", T.StringType()),
+    T.StructField("instrument_type", T.StringType()), T.StructField("instrument", T.StringType()),
+    T.StructField("quantity", schemas.QTY),
+])
+
+
+def _held_lines(spark: SparkSession, state_root: str, batch_id: int, lines: DataFrame) -> DataFrame:
+    """The lines held last for the files of ``lines``; only the dates of these files are read."""
+    dates = [r["as_of"] for r in lines.select("as_of").distinct().collect()]
+    state = (read_if_there(spark, STATE_SCHEMA, state_root)
+             .where((F.col("batch") < batch_id) & F.col("as_of").isin(dates))
+             .join(lines.select("file_name").distinct(), "file_name", "left_semi"))
+    latest = state.groupBy("file_name").agg(F.max("batch").alias("batch"))
+    return state.join(latest, ["file_name", "batch"]).select("file_name", "line_no", "line", "as_of")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Emit the detail lines a batch makes known, and hold each file's current first and last line."""
+    """Emit the detail lines a batch makes known, and hold each of its files' current first and last line."""
     state_root = f"{root}/state"
-    lines = batch.select("file_name", "line_no", "line").where(F.col("file_name").contains(f"_{feeds.HOLDER.kind}_"))
-    cand = lines.unionByName(_previous_state(spark, state_root, batch_id)).dropDuplicates(["file_name", "line_no"])
+    lines = feeds.feed_files(batch, feeds.HOLDER).select("file_name", "line_no", "line", "as_of").persist()
+    cand = lines.unionByName(_held_lines(spark, state_root, batch_id, lines)).dropDuplicates(["file_name", "line_no"])
     cand = cand.persist()
     try:
-        bounds = cand.groupBy("file_name").agg(F.min("line_no").alias("_first_no"),
-                                                F.max("line_no").alias("_last_no"))
-        j = cand.join(F.broadcast(bounds), "file_name")
-        inner = (F.col("line_no") > F.col("_first_no")) & (F.col("line_no") < F.col("_last_no"))
-        held = j.where(~inner).select("file_name", "line_no", "line")
-        emitted = j.where(inner).select("file_name", "line_no", "line")
-        body = feeds.feed_files(emitted, feeds.HOLDER)
-        rows, quarantine = feeds.parse_holder_body(body)
-        rows.select(*feeds.HOLDER_COLUMNS).write.mode("overwrite").parquet(f"{root}/rows/batch={batch_id}")
-        (quarantine.select("feed", "file_name", "line_no", "reason", "line")
+        marked = feeds.holder_lines_marked(cand)
+        records = feeds.holder_records(marked.where("detail")).persist()
+        feeds.readable(records).select(*feeds.HOLDER_COLUMNS).write.mode("overwrite").parquet(f"{root}/rows/batch={batch_id}")
+        (feeds.rejected(records, feeds.HOLDER).select("feed", "file_name", "line_no", "reason", "line")
          .write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}"))
-        held.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+        (marked.where("NOT detail").select("file_name", "line_no", "line", "as_of")
+         .write.mode("overwrite").partitionBy("as_of").parquet(f"{state_root}/batch={batch_id}"))
+        records.unpersist()
     finally:
         cand.unpersist()
+        lines.unpersist()
 
 
 def streaming_holder_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -73,12 +79,7 @@ def streaming_holder_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def typed_rows(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{root}/rows").select(*feeds.HOLDER_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name string, line_no bigint, prefix string, as_of date, "
-                                         "tax_id string, holder_name string, instrument_type string, "
-                                         "instrument string, quantity decimal(24,8)")
+    return read_if_there(spark, ROWS_SCHEMA, f"{root}/rows").select(*feeds.HOLDER_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from posrecon import schemas
 from posrecon.session import job_dir
+from posrecon.sinks.tables import read_if_there
 from posrecon.streaming.sources import table_stream
 
 OUTBOX_SCHEMA = T.StructType([
@@ -21,6 +22,9 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+DEDUP_SCHEMA = T.StructType([*OUTBOX_SCHEMA.fields, T.StructField("batch", T.LongType()),
+                             T.StructField("day", T.DateType())])
+
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
@@ -65,10 +69,21 @@ def relay_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.schema(OUTBOX_SCHEMA).parquet(f"{root}/outbox")
 
 
-def dedup_stream(src: DataFrame) -> DataFrame:
-    """First delivery per request id; ids are kept in bounded state for the dedup horizon."""
-    return relay_stream(src.withWatermark("received_at", DEDUP_HORIZON)
-                        .dropDuplicatesWithinWatermark(["request_id"]))
+def relay_new(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Append the requests of a batch that the outbox does not hold yet.
+
+    The outbox is the memory: its days from the dedup horizon before the
+    batch's earliest request are searched, so late first deliveries are kept
+    and older days are never read.  A replayed batch overwrites its own folder.
+    """
+    first = (relay_stream(batch).groupBy("request_id")
+             .agg(F.min(F.struct("received_at", "message")).alias("m")).select("request_id", "m.*"))
+    earliest = batch.agg(F.min("received_at") - F.expr(f"INTERVAL {DEDUP_HORIZON}")).first()[0]
+    sent = read_if_there(spark, DEDUP_SCHEMA, f"{root}/outbox").where(F.col("batch") != batch_id)
+    if earliest is not None:
+        sent = sent.where(F.col("day") >= F.lit(earliest.date()))
+    (first.join(sent.select("request_id"), "request_id", "left_anti").withColumn("day", F.to_date("received_at"))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{root}/outbox/batch={batch_id}"))
 
 
 def relay_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -76,8 +91,9 @@ def relay_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Relay each request id once, dropping redelivered copies."""
     root = out_dir or job_dir(spark, "relay_dedup", data_dir)
     src = table_stream(spark, data_dir, "relay_requests", schemas.RELAY_REQUESTS, max_files_per_trigger)
-    _run(_append(dedup_stream(src), root))
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(f"{root}/outbox")
+    _run(src.writeStream.foreachBatch(lambda df, batch_id: relay_new(spark, df, batch_id, root))
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    return read_if_there(spark, DEDUP_SCHEMA, f"{root}/outbox").select(*OUTBOX_SCHEMA.fieldNames())
 
 
 def _hourly(df: DataFrame) -> DataFrame:
