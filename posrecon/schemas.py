@@ -60,6 +60,14 @@ RELAY_REQUESTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+SECURITY_HISTORY = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("security_id", T.LongType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("maturity_date", T.DateType()),
+    T.StructField("nominal_price", PRICE),
+])
+
 LEDGER_SCHEMAS = {
     "security_types": SECURITY_TYPES,
     "securities": SECURITIES,
@@ -76,6 +84,7 @@ ALL_SCHEMAS = {
     "registry_lines": FEED_LINES,
     "holder_lines": FEED_LINES,
     "relay_requests": RELAY_REQUESTS,
+    "security_history": SECURITY_HISTORY,
 }
 
 # Number of ';'-separated fields each feed needs, and the zero-based fields read.

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["security_types", "securities", "portfolios", "persons", "position_history",
-          "custody_lines", "registry_lines", "holder_lines", "relay_requests"]
+          "custody_lines", "registry_lines", "holder_lines", "relay_requests", "security_history"]
 
 
 def norm(v):
