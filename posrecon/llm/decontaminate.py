@@ -127,7 +127,8 @@ def _scanning(automaton: Broadcast):
             out.append({"n_words": len(words), "hits": [{"start": a, "end": b} for a, b in hits], "items": sorted(ids)})
         return pa.array(out, kind)
 
-    return F.arrow_udf(scan, "struct<n_words:long,hits:array<struct<start:long,end:long>>,items:array<string>>")
+    # Else a filter on the result would have every text scanned a second time.
+    return F.arrow_udf(scan, "struct<n_words:long,hits:array<struct<start:long,end:long>>,items:array<string>>").asNondeterministic()
 
 
 def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW, item_words: int = ITEM_WORDS) -> DataFrame:
@@ -188,7 +189,7 @@ def remove_overlaps(docs: DataFrame, items: DataFrame, max_coverage: float = MAX
     """``docs`` without the words that benchmark items contain, and without documents that are mostly such words."""
     columns = docs.columns
     found = find_overlaps(docs.withColumn("_doc", F.struct(*[F.col(f"`{c}`") for c in columns])).select("_doc", "text"), items)
-    cut = F.arrow_udf(cut_hits, "struct<n_hit:long,rest:string>")
+    cut = F.arrow_udf(cut_hits, "struct<n_hit:long,rest:string>").asNondeterministic()
     cut = found.withColumn("_cut", cut("text", "hits")).where(F.col("_cut.n_hit") <= max_coverage * F.col("n_words"))
     new = {"text": F.col("_cut.rest"), "n_chars": F.when(F.size("hits") > 0, F.char_length("_cut.rest").cast("long"))
            .otherwise(F.col("_doc.n_chars")) if "n_chars" in columns else None}

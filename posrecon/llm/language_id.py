@@ -26,7 +26,8 @@ UNKNOWN = "und"
 MIN_SCORE = 2 / DIMENSIONS ** 0.5
 
 _CHUNK = 1_000_000  # characters and
-_DOCS = 256         # documents handled at once
+_DOCS = 256         # documents handled at once,
+_RUNS = 4096        # and distinct letter runs whose vectors are held at once
 _SPACE = 32
 
 
@@ -41,10 +42,10 @@ def _vector(code: int) -> np.ndarray:
     return np.random.Generator(np.random.PCG64(code)).integers(0, 2, DIMENSIONS, np.int8) * 2 - 1
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
+def _chunks(texts: pa.Array) -> Iterator[list[str]]:
     chunk, size = [], 0
     for t in texts:
-        chunk.append((t or "").lower())
+        chunk.append((t.as_py() or "").lower())
         size += len(chunk[-1])
         if size >= _CHUNK or len(chunk) >= _DOCS:
             yield chunk
@@ -53,38 +54,44 @@ def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
         yield chunk
 
 
-def run_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of letter runs (document x run) and the vectors of these runs (run x dimension).
+def bundles(texts: list[str], rows: np.ndarray) -> np.ndarray:
+    """Sums of the vectors of all letter runs (row x dimension); ``rows`` tells the row each text is added to.
 
     Everything between letters counts as one space.
     """
     lengths = np.array([len(t) + 2 for t in texts])
     codes = np.frombuffer("".join(f" {t} " for t in texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    letters, doc = _letters()[codes], np.repeat(np.arange(len(texts)), lengths)
+    letters, doc = _letters()[codes], np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
     keep = np.ones(len(letters), bool)
     keep[1:] = (letters[1:] != _SPACE) | (letters[:-1] != _SPACE) | (doc[1:] != doc[:-1])
     letters, doc = letters[keep], doc[keep]
     seen = np.zeros(0x110000, bool)
     seen[letters] = True
     used = np.flatnonzero(seen)
-    place = np.zeros(0x110000, np.int64)
+    place = np.zeros(0x110000, np.int32)
     place[used] = np.arange(len(used))
-    x, k = place[letters], len(used)
-    runs = ((x[:-2] * k + x[1:-1]) * k + x[2:])[doc[:-2] == doc[2:]]
-    doc = doc[:-2][doc[:-2] == doc[2:]]
+    x, k = place[letters].astype(np.int64), len(used)
+    whole = doc[:-2] == doc[2:]
+    runs, row = ((x[:-2] * k + x[1:-1]) * k + x[2:])[whole], rows[doc[:-2][whole]]
     if k ** 3 <= 1 << 23:
         there = np.zeros(k ** 3, bool)
         there[runs] = True
         found = np.flatnonzero(there)
-        index = np.zeros(k ** 3, np.int64)
+        index = np.zeros(k ** 3, np.int32)
         index[found] = np.arange(len(found))
         runs = index[runs]
     else:
         found, runs = np.unique(runs, return_inverse=True)
-    counts = np.bincount(doc * len(found) + runs, minlength=len(texts) * len(found)).reshape(len(texts), len(found))
-    table = np.stack([_vector(int(c)) for c in used])
-    bound = (np.roll(table, 2, 1)[found // (k * k)] * np.roll(table, 1, 1)[found // k % k] * table[found % k])
-    return counts.astype(np.float32), bound.astype(np.float32)
+    table, size = np.stack([_vector(int(c)) for c in used]), int(rows.max()) + 1
+    first, second = np.roll(table, 2, 1), np.roll(table, 1, 1)
+    out = np.zeros((size, DIMENSIONS), np.float32)
+    for start in range(0, len(found), _RUNS):
+        part = found[start:start + _RUNS]
+        own = (runs >= start) & (runs < start + _RUNS)
+        counts = np.bincount(row[own] * len(part) + runs[own] - start, minlength=size * len(part)).reshape(size, -1)
+        bound = first[part // (k * k)] * second[part // k % k] * table[part % k]
+        out += counts.astype(np.float32) @ bound.astype(np.float32)
+    return out
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
@@ -96,12 +103,11 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> t
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             labels, at = batch.column(1).to_pylist(), 0
-            for chunk in _chunks(batch.column(0).to_pylist()):
-                own = np.array(labels[at:at + len(chunk)], object)
+            for chunk in _chunks(batch.column(0)):
+                names, own = np.unique(np.array(labels[at:at + len(chunk)], object), return_inverse=True)
                 at += len(chunk)
-                counts, bound = run_counts(chunk)
-                for name in set(own):
-                    sums[name] = sums.get(name, 0) + (counts[own == name].sum(0) @ bound).astype(np.float64)
+                for name, bundle_of in zip(names, bundles(chunk, own).astype(np.float64)):
+                    sums[name] = sums.get(name, 0) + bundle_of
         yield pa.RecordBatch.from_pydict({"lang": pa.array(list(sums), pa.string()),
                                           "profile": pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))})
 
@@ -119,10 +125,9 @@ def predict(text: Column | str, languages: list[str], profiles: np.ndarray) -> C
     @F.arrow_udf("struct<lang:string,score:double>")
     def best(texts: pa.Array) -> pa.Array:
         out = []
-        for chunk in _chunks(texts.to_pylist()):
-            counts, bound = run_counts(chunk)
-            bundles = counts @ bound
-            cosine = bundles @ profiles.T / np.maximum(np.linalg.norm(bundles, axis=1, keepdims=True), 1e-9)
+        for chunk in _chunks(texts):
+            own = bundles(chunk, np.arange(len(chunk)))
+            cosine = own @ profiles.T / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
             for t, row in zip(chunk, cosine):
                 known = len(languages) and any(map(str.isalpha, t))
                 top = int(row.argmax()) if known else 0
@@ -130,7 +135,8 @@ def predict(text: Column | str, languages: list[str], profiles: np.ndarray) -> C
                             "score": float(min(max(row[top], 0), 1)) if known else 0.0})
         return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
-    return best(text)
+    # Else a filter on the result would have every text judged a second time.
+    return best.asNondeterministic()(text)
 
 
 def held_out() -> Column:
