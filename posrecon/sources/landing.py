@@ -1,27 +1,27 @@
 """Raw feed files in a landing folder, read into the line-table shape.
 
-Files arrive as ``<prefix>_<yyMMdd>_<kind>_<volume>.<ext>``.  A day's files
-are selected by a glob on the name (a missing file is an error for the
-daily job), read in parallel, and numbered line by line.
+Files arrive as ``<prefix>_<yyMMdd>_<kind>_<volume>.<ext>``, in one folder or
+in a folder for each delivery date.  They are read in parallel and numbered
+line by line.
 
 Line numbers are exact and distributed: each file split is read by one task
 in order, so a line's number is the number of lines in the file's earlier
-splits plus its position within its split.  Only a small table with one row
-per split is aggregated and broadcast; no file is ever gathered in one task.
+splits plus its position within its split.  The lines are written once before
+they are numbered, so both steps see the same splits.
 """
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from posrecon.sources.feeds import FeedKind
-
-# Field separator used when a non-UTF-8 file is read as one column: a control
-# character that feed files do not contain.
-_WHOLE_LINE_SEPARATOR = "\u0001"
+from posrecon import schemas
+from posrecon.session import materialize
+from posrecon.sources.feeds import FEEDS, FeedKind
 
 
 def feed_glob(root: str, feed: FeedKind, prefix: str = "[0-9]*", as_of: date | None = None) -> str:
@@ -29,37 +29,51 @@ def feed_glob(root: str, feed: FeedKind, prefix: str = "[0-9]*", as_of: date | N
     return f"{root.rstrip('/')}/{prefix}_{stamp}_{feed.kind}_*{feed.extension}"
 
 
-def _raw_lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
-    if encoding.lower().replace("-", "") in ("utf8", "utf"):
-        df = spark.read.text(paths).withColumnRenamed("value", "line")
-    else:
-        df = (spark.read.schema("line string")
-              .option("sep", _WHOLE_LINE_SEPARATOR).option("quote", "\u0000").option("escape", "\u0000")
-              .option("encoding", encoding).option("header", "false").option("nullValue", "\u0000")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-              .csv(paths))
-    return df.select(F.col("_metadata.file_name").alias("file_name"),
-                     F.col("_metadata.file_block_start").alias("_split"),
-                     F.monotonically_increasing_id().alias("_id"),
-                     F.regexp_replace("line", "\r$", "").alias("line"))
-
-
 def read_feed_lines(spark: SparkSession, paths: list[str] | str, encoding: str = "ISO-8859-1") -> DataFrame:
     """``file_name``, ``line_no`` (1-based within the file) and ``line`` of raw text files.
 
-    The row ids of a split are consecutive and each split is read in order,
-    so within a split ``id - min(id)`` is the line's position.  A split's
-    offset is the count of lines of the same file's earlier splits, from a
-    running sum over the per-split table (a few rows per file).
+    A line ends at LF or CR LF; every other character stays, and so do empty
+    lines.  A CR that ends a file without an LF is part of the last line.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = _raw_lines(spark, paths, encoding)
-    splits = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id"))
-    w = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (raw.join(F.broadcast(offsets), ["file_name", "_split"])
-            .select("file_name", (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).alias("line_no"),
-                    "line"))
+    if not paths:
+        return spark.createDataFrame([], schemas.FEED_LINES)
+    meta = F.col("_metadata")
+    raw = materialize(spark.read.option("lineSep", "\n").text(paths).select(
+        meta["file_name"].alias("file_name"), meta["file_size"].alias("_size"), meta["file_block_start"].alias("_split"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").cast("binary").alias("_bytes")), "landing")
+    splits = raw.groupBy("file_name", "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id"), F.max("_size").alias("_size"),
+        F.sum(F.octet_length("_bytes") + 1).alias("_read"))
+    file = Window.partitionBy("file_name")
+    before = file.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_split", "_first_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                            F.when(F.sum("_read").over(file) > F.col("_size"), F.sum("_n").over(file)).alias("_open_line"))
+    line, number = F.decode("_bytes", encoding), F.col("_offset") + F.col("_id") - F.col("_first_id") + 1
+    ends_in_cr = line.endswith("\r") & ~number.eqNullSafe(F.col("_open_line"))
+    return (raw.drop("_size").join(offsets, ["file_name", "_split"])
+            .select("file_name", number.alias("line_no"),
+                    F.when(ends_in_cr, F.substring(line, F.lit(1), F.char_length(line) - 1)).otherwise(line).alias("line")))
+
+
+def latest_deliveries(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the feed files under ``root/<delivery date>/``, each file name as delivered last.
+
+    Other names, such as those of unfinished uploads, are ignored.  Only the
+    listing is used that Spark makes for every read.
+    """
+    latest: dict[str, tuple[str, str]] = {}
+    for url in spark.read.option("recursiveFileLookup", "true").text(root).inputFiles():
+        path = unquote(url)
+        _, day, name = path.rsplit("/", 2)
+        if any(re.match(feed.pattern, name) for feed in FEEDS):
+            latest[name] = max(latest.get(name, ("", "")), (day, path))
+    return [path for _, path in latest.values()]
+
+
+def read_latest_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all feed files in dated landing folders, redelivered files as delivered last."""
+    return read_feed_lines(spark, latest_deliveries(spark, root))
 
 
 def land_feed_files(spark: SparkSession, paths: list[str] | str, out_path: str,
