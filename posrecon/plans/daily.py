@@ -7,9 +7,10 @@ example span; the run date defaults to the business day after ``as_of``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,22 +156,28 @@ def missing_in_ledger(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return _drop_as_of(reports.missing_in_ledger(inputs_for_day(spark, data_dir, as_of, run_date, rules)))
 
 
-def render_report(df: DataFrame) -> DataFrame:
-    """Every value as text for a spreadsheet: 'NA' for missing, 'Sim'/'Não' flags,
-    ``yyyy-MM-dd`` dates and plain decimals without trailing zeros."""
-    cols = []
+def text_values(df: DataFrame) -> dict[str, Column]:
+    """Every column as text: 'Sim'/'Não' flags, ``yyyy-MM-dd`` dates and plain decimals without trailing zeros.
+
+    Missing values stay null.
+    """
+    text = {}
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.BooleanType):
-            v = render_flag(c)
+            text[f.name] = F.when(c.isNotNull(), render_flag(c))
         elif isinstance(f.dataType, T.DecimalType):
-            v = plain_decimal(c)
+            text[f.name] = plain_decimal(c)
         elif isinstance(f.dataType, T.DateType):
-            v = F.date_format(c, "yyyy-MM-dd")
+            text[f.name] = F.date_format(c, "yyyy-MM-dd")
         else:
-            v = c.cast("string")
-        cols.append(F.coalesce(v, F.lit("NA")).alias(f.name))
-    return df.select(*cols)
+            text[f.name] = c.cast("string")
+    return text
+
+
+def render_report(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every value as text for a spreadsheet, 'NA' for missing ones; the columns in ``keep`` stay as they are."""
+    return df.select(*[F.col(n) if n in keep else F.coalesce(v, F.lit("NA")).alias(n) for n, v in text_values(df).items()])
 
 
 def missing_at_custodian_rendered(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,

@@ -95,11 +95,19 @@ class ReportStore:
         cur = self.current().where(F.col("report") == report)
         if as_of is not None:
             cur = cur.where(F.col("as_of") == F.lit(as_of))
-        latest = cur.orderBy(F.col("committed_at").desc()).select("schema_json").limit(1).collect()
-        if not latest:
-            raise ValueError(f"no committed run of {report}")
-        schema = T.StructType.fromJson(json.loads(latest[0]["schema_json"]))
-        schema = schema.add("run_id", T.StringType())
-        data = self.spark.read.schema(schema).parquet(self.report_path(report))
+        data = self._rows(report, cur)
         keys = cur.select("as_of", "run_id")
         return data.join(F.broadcast(keys), ["as_of", "run_id"], "left_semi").drop("run_id")
+
+    def read_run(self, report: str, run_id: str) -> DataFrame:
+        """Rows of one report as a committed run wrote them, whether or not later runs replaced them."""
+        of_run = F.col("run_id") == run_id
+        return self._rows(report, self.commits().where((F.col("report") == report) & of_run)).where(of_run).drop("run_id")
+
+    def _rows(self, report: str, commits: DataFrame) -> DataFrame:
+        """Rows of every run of a report, in the layout that the newest of ``commits`` had."""
+        latest = commits.orderBy(F.col("committed_at").desc()).select("schema_json").limit(1).collect()
+        if not latest:
+            raise ValueError(f"no committed run of {report}")
+        schema = T.StructType.fromJson(json.loads(latest[0]["schema_json"])).add("run_id", T.StringType())
+        return self.spark.read.schema(schema).parquet(self.report_path(report))

@@ -13,6 +13,7 @@ they are numbered, so both steps see the same splits.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from datetime import date
 from urllib.parse import unquote
 
@@ -56,24 +57,26 @@ def read_feed_lines(spark: SparkSession, paths: list[str] | str, encoding: str =
                     F.when(ends_in_cr, F.substring(line, F.lit(1), F.char_length(line) - 1)).otherwise(line).alias("line")))
 
 
-def latest_deliveries(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the feed files under ``root/<delivery date>/``, each file name as delivered last.
+def deliveries(spark: SparkSession, root: str, choose: Callable = max, as_of: date | None = None) -> list[str]:
+    """Paths of the feed files under ``root/<delivery date>/``, each file name as delivered last (``choose=min``: first).
 
-    Other names, such as those of unfinished uploads, are ignored.  Only the
-    listing is used that Spark makes for every read.
+    ``as_of`` takes the files of one date only.  Other names, such as those of
+    unfinished uploads, are ignored.  Only the listing is used that Spark makes
+    for every read.
     """
-    latest: dict[str, tuple[str, str]] = {}
+    stamp = as_of.strftime("%y%m%d") if as_of else ""
+    chosen: dict[str, tuple[str, str]] = {}
     for url in spark.read.option("recursiveFileLookup", "true").text(root).inputFiles():
         path = unquote(url)
         _, day, name = path.rsplit("/", 2)
-        if any(re.match(feed.pattern, name) for feed in FEEDS):
-            latest[name] = max(latest.get(name, ("", "")), (day, path))
-    return [path for _, path in latest.values()]
+        if any(re.match(feed.pattern, name) for feed in FEEDS) and name[6:].startswith(stamp):
+            chosen[name] = choose(chosen.get(name, (day, path)), (day, path))
+    return [path for _, path in chosen.values()]
 
 
 def read_latest_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """The lines of all feed files in dated landing folders, redelivered files as delivered last."""
-    return read_feed_lines(spark, latest_deliveries(spark, root))
+    return read_feed_lines(spark, deliveries(spark, root))
 
 
 def land_feed_files(spark: SparkSession, paths: list[str] | str, out_path: str,

@@ -2,11 +2,12 @@
 
 import pytest
 
-from posrecon.plans import analytics, checks_sql, daily, daily_sql, history, ingest, quality
+from posrecon.plans import analytics, causes, checks_sql, daily, daily_sql, history, ingest, quality
 from posrecon.streaming import relay
 from tests.helpers import bag, duck
 
 QUERIES = {
+    "break_causes": (causes.break_causes, causes.BREAK_CAUSES_SQL),
     "ingest_custody_files": (ingest.ingest_custody_files, daily_sql.INGEST_CUSTODY_FILES_SQL),
     "ingest_holder_files": (ingest.ingest_holder_files, daily_sql.INGEST_HOLDER_FILES_SQL),
     "ingest_registry_files": (ingest.ingest_registry_files, daily_sql.INGEST_REGISTRY_FILES_SQL),
