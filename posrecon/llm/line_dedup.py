@@ -1,15 +1,14 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
-
-Each line is hashed, and a rolling hash over two neighbouring line hashes
-decides where a chunk ends.  So the same lines are cut the same way wherever
-they stand in a document.  A line of ``LONG`` words or more is a passage in
-itself and always a chunk of its own.
-
-Chunks of several lines, and long ones, that occur more than once are kept
-where they occur first (by document id) and removed elsewhere.  Hashes only
-find candidates; the texts themselves decide.  All steps are DataFrame
-functions.  Counts are partial aggregates, and a chunk that occurs very often
-is never gathered in one place.
+"""Removal of passages that repeat across documents, by runs of whole lines.
+
+A passage is a run of lines with at least ``WORDS`` words.  Every stretch of
+that many words, widened to whole lines, is such a run, and any longer passage
+is made up of them.  So a passage is found line by line wherever it stands,
+whatever lines stand next to it and however its words are spread over lines.
+
+Runs that occur more than once are kept where they occur first (by document
+id) and removed elsewhere.  They are compared by 128 bits of a cryptographic
+digest.  All steps are DataFrame functions.  Counts are partial aggregates, and
+a run that occurs very often is never gathered in one place.
 """
 
 from __future__ import annotations
@@ -21,9 +20,7 @@ from pyspark.sql import functions as F
 
 from posrecon.session import materialize
 
-# A chunk ends at one line in SPREAD, on average.
-SPREAD = 3
-LONG = 50
+WORDS = 50
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,54 +28,58 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _is_long(line: Column) -> Column:
-    return F.size(F.split(line, " ", LONG)) == LONG
+def _lines(text: Column | str) -> Column:
+    return F.split(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), "\n", -1)
 
 
-def chunks_of(text: Column | str) -> Column:
-    """Array of (lines, text) chunks; joined by line feeds they give the text again."""
-    def starts(x: Column) -> Column:
-        def first(i: Column) -> Column:
-            before = i - 1
-            rolling = F.xxhash64(F.get(x["hashes"], before), F.get(x["hashes"], i))
-            return (i == 0) | F.get(x["long"], i) | F.get(x["long"], before) | (F.pmod(rolling, F.lit(SPREAD)) == 0)
+def runs_of(text: Column | str) -> Column:
+    """Array of (first, last, key): each stretch of ``WORDS`` words as numbers of its lines and their digest.
+
+    Null for a text of fewer words.  Blank lines count inside a run, and never start or end one.
+    """
+    def runs(x: Column) -> Column:
+        line = lambda word: F.get(x["line_of"], word)
 
-        return F.filter(F.sequence(F.lit(0), F.size(x["lines"]) - 1), first)
+        def differs(word: Column) -> Column:
+            return (word == 0) | (line(word) != line(word - 1)) | (line(word + WORDS - 1) != line(word + WORDS - 2))
 
-    def cut(x: Column) -> Column:
-        def chunk(start: Column, i: Column) -> Column:
-            size = F.coalesce(F.get(x["starts"], i + 1), F.size(x["lines"])) - start
-            return F.struct(size.alias("lines"), F.array_join(F.slice(x["lines"], start + 1, size), "\n").alias("text"))
+        def run(word: Column) -> Column:
+            own = F.array_join(F.slice(x["lines"], line(word) + 1, line(word + WORDS - 1) - line(word) + 1), "\n")
+            return F.struct(line(word).alias("first"), line(word + WORDS - 1).alias("last"),
+                            F.substring(F.unhex(F.sha2(own, 256)), 1, 16).alias("key"))
 
-        return F.transform(x["starts"], chunk)
+        words = F.size(x["line_of"])
+        return F.when(words >= WORDS, F.transform(F.filter(F.sequence(F.lit(0), words - WORDS), differs), run))
 
-    lines = F.split(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), "\n", -1)
-    return _let(lines, lambda ls: _let(
-        F.struct(ls.alias("lines"), F.transform(ls, lambda line: F.xxhash64(line)).alias("hashes"), F.transform(ls, _is_long).alias("long")),
-        lambda x: _let(F.struct(x["lines"].alias("lines"), starts(x).alias("starts")), cut)))
+    line_of = lambda lines: F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, F.regexp_count(line, F.lit(r"\S+")))))
+    return _let(_lines(text), lambda lines: _let(F.struct(lines.alias("lines"), line_of(lines).alias("line_of")), runs))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with repeated chunks cut from ``text``, and their number in ``removed_chunks``.
+    """``docs`` (doc_id, text, ...) with repeated passages cut from ``text``, and the number of cuts in ``removed_chunks``.
 
-    No row is dropped; a text whose every chunk stands elsewhere becomes ''.
-    Rows that are equal in doc_id and text count as one document and keep the
-    same chunks.  A null text stays null.
+    No row is dropped; a text of which only blank lines are left becomes ''.
+    Each line that is cut still stands in an earlier place.  Rows that are
+    equal in doc_id and text count as one document and keep the same lines.  A
+    null text stays null.
     """
     row = F.xxhash64("doc_id", "text")
-    chunks = (docs.select("doc_id", row.alias("_row"), F.posexplode(chunks_of("text")).alias("_at", "_chunk"))
-              .select("doc_id", "_row", "_at", F.col("_chunk.text").alias("chunk"), F.xxhash64("_chunk.text").alias("key"))
-              .where(((F.col("_chunk.lines") > 1) | _is_long(F.col("_chunk.text"))) & (F.trim("chunk") != "")))
-    again = chunks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    candidates = materialize(chunks.join(again, "key"), "line_dedup")
-    place = F.struct("doc_id", "_row", "_at")
-    firsts = candidates.groupBy("key", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = (candidates.join(firsts, ["key", "chunk"]).where(place != F.col("first"))
-               .groupBy("_row").agg(F.collect_set("_at").alias("_drop")))
-    rest = F.filter(chunks_of("text"), lambda c, i: ~F.array_contains("_drop", i))["text"]
+    runs = materialize(docs.select("doc_id", row.alias("_row"), F.explode(runs_of("text")).alias("_run"))
+                       .select("doc_id", "_row", "_run.*"), "line_dedup")
+    origins = (runs.groupBy("key").agg(F.min(F.struct("doc_id", "_row", "first", "last")).alias("origin"), F.count("*").alias("n"))
+               .where("n > 1").select("key", "origin"))
+    # A run that overlaps its own first occurrence is part of it.
+    again = (F.col("_row") != F.col("origin._row")) | (F.col("first") > F.col("origin.last"))
+    repeats = (runs.join(origins, "key").where(again).groupBy("_row")
+               .agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
+               .select("_row", F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["first"], r["last"])))).alias("_cut")))
+    rest = _let(_lines("text"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_cut"), lambda i: F.get(lines, i)), "\n"))
+    cuts = F.size(F.array_except("_cut", F.transform("_cut", lambda i: i + 1)))
     return (docs.withColumn("_row", row).join(repeats, "_row", "left")
-            .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-            .withColumn("removed_chunks", F.coalesce(F.size("_drop"), F.lit(0))).drop("_row", "_drop"))
+            .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text"))
+                        .otherwise(_let(rest, lambda t: F.when(t.rlike(r"\S"), t).otherwise(""))))
+            .withColumn("removed_chunks", F.coalesce(cuts, F.lit(0))).drop("_row", "_cut"))
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

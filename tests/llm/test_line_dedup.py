@@ -1,6 +1,8 @@
 """Repeated passages are kept once, wherever they stand."""
 
-from posrecon.llm.line_dedup import chunks_of, remove_repeated_chunks
+import pytest
+
+from posrecon.llm.line_dedup import remove_repeated_chunks, runs_of
 from tests.llm.corpus import frame, words
 
 
@@ -9,12 +11,28 @@ def lines(n, seed, size=8):
     return [" ".join(w[i:i + size]) for i in range(0, len(w), size)]
 
 
-def test_chunks_join_to_the_text_and_resist_shifts(spark):
+def test_runs_resist_shifts_and_other_texts_stay_as_they_are(spark):
     own = lines(60, 1)
     texts = ["\n".join(own), "\n".join(["new", "lines"] + own), "", None, "\n\n", "a"]
-    got = [[c["text"] for c in r[0]] for r in frame(spark, texts).orderBy("doc_id").select(chunks_of("text")).collect()]
-    assert ["\n".join(c) for c in got] == [t or "" for t in texts]
-    assert len(set(got[0]) & set(got[1])) >= len(got[0]) - 1 > 8
+    docs = frame(spark, texts)
+    runs = [{r["key"] for r in got or []} for got, in docs.orderBy("doc_id").select(runs_of("text")).collect()]
+    assert runs[0] < runs[1] and len(runs[0]) > 50 and not any(runs[2:])
+    assert [r["text"] for r in remove_repeated_chunks(docs).orderBy("doc_id").collect()] == [texts[0], "new\nlines"] + texts[2:]
+
+
+@pytest.mark.parametrize("n, size", [(2, 27), (4, 13), (8, 7), (3, 49)])
+def test_passages_of_short_lines_go_whole(spark, n, size):
+    shared = lines(n, 1, size)
+    own = [[lines(3, 10 * i), lines(3, 10 * i + 1)] for i in range(1, 9)]
+    got = remove_repeated_chunks(frame(spark, ["\n".join(a + shared + b) for a, b in own])).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == ["\n".join(a + (b if i else shared + b)) for i, (a, b) in enumerate(own)]
+
+
+def test_copies_leave_nothing_and_short_repeats_stay(spark):
+    text = "\n\n".join(["", *lines(4, 1, 20), "end", ""])
+    line = lines(1, 2, 10)[0]
+    got = [r["text"] for r in remove_repeated_chunks(frame(spark, [text, text, "\n".join([line] * 12), line])).orderBy("doc_id").collect()]
+    assert got == [text, "", "\n".join([line] * 5), line]
 
 
 def test_repeated_passages_stay_once(spark):
