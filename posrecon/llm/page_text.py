@@ -2,9 +2,10 @@
 
 Every element gets a density: its characters per tag, lowered by the share of
 them that are link text.  The sum of its children's densities is highest for
-the element that holds the article's paragraphs side by side.  The lowest
-density on the way from there to the page's body is the threshold below which
-a list of links inside the article is left out.
+the element that holds the article's paragraphs side by side.  Everything in
+it is kept, links too.  Only where that element is the page's body, nothing
+sets the article apart from the site's own lists of links.  There such a list
+before or after the article is left out if its density is below the body's.
 
 Elements that are never part of an article go before that, by what they are
 (navigation, forms, scripts) or by what their class or id calls them (menus,
@@ -32,6 +33,7 @@ NEVER = frozenset("""aside button canvas dialog footer form head iframe nav nosc
 NAMED = re.compile(r"""(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comment\w*|consent|cookies?|disclaimer|disqus|
     footer|menu|modal|nav\w*|newsletter|notice|notification|popup|promo\w*|related|replies|share|sharing|sidebar|social|
     sponsor\w*|subscribe|toolbar)(?:[^a-z]|$)""", re.VERBOSE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be missing, and what ends the search for an open one.
 IMPLIED = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
 
@@ -127,8 +129,8 @@ class Page(HTMLParser):
         self.open.chars += len(data.strip())
 
 
-def _article(page: Page) -> tuple[Element, float, float]:
-    """The element with the highest sum of child densities, the threshold on its way to the body, and the page's links."""
+def _article(page: Page) -> list[str | Element]:
+    """What stands in the element with the highest sum of child densities, or in the article around it."""
     body = page.root
     links = body.link_chars / max(body.chars, 1)
     for e in page.holders:
@@ -143,14 +145,28 @@ def _article(page: Page) -> tuple[Element, float, float]:
         best = within[0] if within[0].tag == "article" else within[-1]
     while best.tag == "section" and best.parent:
         best = best.parent
-    return best, min(e.density(links) for e in path), links
+    return _without_site_links(best, min(e.density(links) for e in path), links) if best.tag in ("html", "body") else best.kids
+
+
+def _without_site_links(body: Element, threshold: float, links: float) -> list[str | Element]:
+    """The body's content without the lists of links before and after the article; one under a heading is part of it."""
+    def of_article(k: str | Element) -> bool:
+        if isinstance(k, str):
+            return bool(k.strip())
+        listed = k.tag in BLOCK - HEADINGS and k.link_tags > 1 and 2 * k.link_chars > k.chars and k.density(links) < threshold
+        return k.chars > 0 and not listed
+
+    own = [i for i, k in enumerate(body.kids) if of_article(k)]
+    if not own:
+        return []
+    last = body.kids[own[-1]]
+    return body.kids[own[0]:None if isinstance(last, Element) and last.tag in HEADINGS else own[-1] + 1]
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line, white space inside a block as one space."""
     if not html:
         return ""
-    top, threshold, links = _article(Page(html))
     blocks, words = [], []
 
     def end_block() -> None:
@@ -158,14 +174,14 @@ def main_text(html: str | None) -> str:
             blocks.append(text)
         words.clear()
 
-    todo: list = [top]
+    todo: list = _article(Page(html))[::-1]
     while todo:
         x = todo.pop()
         if isinstance(x, str):
             words.append(x)
         elif x is None:
             end_block()
-        elif x is top or x.tag == "a" or 2 * x.link_chars <= x.chars or x.tag not in BLOCK or x.density(links) >= threshold:
+        else:
             if x.tag in BLOCK:
                 end_block()
                 todo.append(None)

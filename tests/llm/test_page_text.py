@@ -26,6 +26,21 @@ def test_only_the_article_stays(around, holder):
     assert main_text(page) == TEXT
 
 
+LINKS = "<ul><li><a href=/a>First source</a></li><li><a href=/b>Second source</a></li></ul>"
+
+
+@pytest.mark.parametrize("holder", ["<article>{}</article>", "<div class='text'>{}</div>", "<main><div>{}</div></main>", "{}"])
+def test_linked_blocks_of_the_article_stay(holder):
+    body = f"<h1><a href=/t>A title</a></h1><p>One, two, three and four.</p><p><a href=/p>A linked paragraph</a></p><p>More of it.</p><h2>Sources</h2>{LINKS}"
+    page = f"<body><nav>{LINKS}</nav>{holder.format(body)}</body>"
+    assert main_text(page) == "A title\nOne, two, three and four.\nA linked paragraph\nMore of it.\nSources\nFirst source\nSecond source"
+
+
+def test_lists_of_links_around_an_article_without_an_element_go():
+    assert main_text(f"<body><div class=ad>x</div>{LINKS}{BODY}{LINKS}<footer>y</footer></body>") == TEXT
+    assert main_text("<body><b>one</b> <i>two</i></body>") == "one two"
+
+
 def test_comments_inside_the_article_go():
     assert main_text(f"<article>{BODY}<div class='comment-list'><p>Nice.</p></div></article>") == TEXT
 
