@@ -272,10 +272,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class of near duplicates: that with the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document; rows without one stay.
+    Different texts that share a doc_id are judged apart, and of near duplicates
+    among them one stays.  Rows that are equal in doc_id and text count as one
+    document; rows without a doc_id stay.
     """
-    kept = near_duplicates(docs.where("doc_id is not null")).where("doc_id = class_id").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.where("doc_id is not null").withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    kept = (near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("doc_id = class_id")
+            .select(F.col("doc_id").alias("_row")).distinct())
+    one = rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
     return one.unionByName(docs.where("doc_id is null")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

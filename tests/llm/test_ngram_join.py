@@ -62,5 +62,10 @@ def test_one_document_of_each_group_stays(spark):
     assert keep_one_of_each(frame(spark, [])).count() == 0
 
 
+def test_different_texts_with_one_id_stay(spark):
+    docs = frame(spark, ["a b", "a b", "c d", "e f", "c d"], ids=[3, 3, 3, 3, 4])
+    assert sorted((r["doc_id"], r["text"]) for r in keep_one_of_each(docs).collect()) == [(3, "a b"), (3, "c d"), (3, "e f")]
+
+
 def test_runs_grow_with_the_recall():
     assert runs_for(0.5) < runs_for(0.9) < runs_for(0.999)
