@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posrecon.session import materialize
+
 DIMENSIONS = 1024
 UNKNOWN = "und"
-# Two standard deviations of the cosine of unrelated vectors: a lower one means none of the languages.
-MIN_SCORE = 2 / DIMENSIONS ** 0.5
+# Two standard deviations of the cosine of unrelated vectors: below it a score says nothing.
+CHANCE = 2 / DIMENSIONS ** 0.5
 
 _CHUNK = 1_000_000  # characters and
 _DOCS = 256         # documents handled at once,
@@ -152,15 +154,33 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score")))
 
 
+def _lowest_scores(scored: DataFrame) -> list[float]:
+    """For texts of 1, 2, 4, 8... letters, the score below which one is in none of the languages.
+
+    It is half of what all but a hundredth of the labelled texts of that length
+    reach.  Texts so short that this could be chance cannot be judged: 0.
+    """
+    reached = dict(scored.where("lang is not null").groupBy("_size").agg(F.percentile_approx("_best.score", 0.01, 10000)).collect())
+    lowest = [0.0]
+    for size in range(32):
+        own = reached[size] / 2 if size in reached else lowest[-1]
+        lowest.append(own if own >= CHANCE else 0.0)
+    return lowest[1:]
+
+
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """Documents in one of the languages of the table's own labels; a missing label is filled in.
 
-    Texts without letters, null texts and texts unlike every profile go.  If
-    no document has a label there is nothing to judge by, and all stay.
+    Texts without letters, null texts and texts unlike every profile go; how
+    like one a text has to be depends on its length.  If no document has a label
+    there is nothing to judge by, and all stay.
     """
     languages, profiles = learn_profiles(docs)
     if not languages:
         return docs
     columns = [F.coalesce("lang", "_best.lang").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in docs.columns]
-    return (docs.withColumn("_best", predict("text", languages, profiles))
-            .where((F.col("_best.lang") != UNKNOWN) & (F.col("_best.score") >= MIN_SCORE)).select(*columns))
+    letters = F.char_length(F.regexp_replace("text", r"[^\p{L}]+", ""))
+    scored = materialize(docs.withColumn("_best", predict("text", languages, profiles)).where(F.col("_best.lang") != UNKNOWN)
+                         .withColumn("_size", F.floor(F.log2(F.greatest(letters, F.lit(1)))).cast("int")), "language_id")
+    lowest = F.array(*map(F.lit, _lowest_scores(scored)))
+    return scored.where(F.col("_best.score") >= F.get(lowest, F.col("_size"))).select(*columns)
