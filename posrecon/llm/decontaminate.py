@@ -124,7 +124,7 @@ def _scanning(automaton: Broadcast):
         for t in texts.to_pylist():
             words = words_of(t)
             hits, ids = automaton.value.scan(words)
-            out.append({"n_words": len(words), "hits": [{"start": a, "end": b} for a, b in hits], "items": sorted(ids)})
+            out.append({"n_words": len(words), "hits": [{"start": a, "end": b} for a, b in hits], "items": sorted(ids - {None})})
         return pa.array(out, kind)
 
     # Else a filter on the result would have every text scanned a second time.
@@ -135,7 +135,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW, item_
     """``docs`` (doc_id, text, ...) with n_words, the hit stretches of words and the ids of the items found.
 
     ``items`` has item_id and text.  Null and empty texts have no words and hit
-    nothing; an item shorter than ``window`` must occur whole.
+    nothing; an item shorter than ``window`` must occur whole.  An item without
+    an id is found like any other, but not listed.
     """
     spark = docs.sparkSession
     size = F.size(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
@@ -144,7 +145,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW, item_
     found = []
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        automaton = spark.sparkContext.broadcast(SuffixAutomaton([(str(i), t) for i, t in own if i is not None], window))
+        automaton = spark.sparkContext.broadcast(SuffixAutomaton([(None if i is None else str(i), t) for i, t in own], window))
         found.append(f"_found{shard}")
         docs = docs.withColumn(found[-1], _scanning(automaton)("text"))
         if shard + 1 < shards:  # so that no task holds two automata

@@ -50,3 +50,11 @@ def test_spans_are_cut_and_mostly_copied_documents_go(spark):
     assert got[0]["text"] == clean and got[3]["text"] is None
     assert got[1]["text"] == clean + "\n.\nend" and got[1]["n_chars"] == len(clean) + 6
     assert remove_overlaps(frame(spark, texts), bench.limit(0)).count() == 5
+
+
+def test_items_without_an_id_are_found_and_cut(spark):
+    own, item = words(30, 2), words(20, 1)
+    docs, bench = frame(spark, [" ".join(own + item)]), spark.createDataFrame([(None, " ".join(item))], "item_id long, text string")
+    found = find_overlaps(docs, bench).first()
+    assert [tuple(s) for s in found["hits"]] == [(30, 50)] and found["items"] == []
+    assert remove_overlaps(docs, bench).first()["text"].split() == own
