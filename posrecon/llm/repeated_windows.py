@@ -22,8 +22,6 @@ of many terabytes a larger share.
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -78,15 +76,20 @@ def _bits(packed: bytes, size: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, np.uint8), count=size).astype(bool)
 
 
+def split_words(text: pa.Scalar) -> list[bytes]:
+    return (text.as_py() or b"").split()
+
+
 class Block:
     """The words of some texts, and the distinct windows among them in ascending order of their keys."""
 
     def __init__(self, docs: pa.Table, shards: int, words: int):
-        self.texts = [(t or b"").split() for t in docs.column("text").to_pylist()]
-        self.lengths = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
         known = _Words()
-        number = np.fromiter(map(known.__getitem__, chain.from_iterable(self.texts)), np.int64, self.lengths.sum())
-        digests = np.frombuffer(bytes(known.digests), np.uint64).reshape(-1, 2)
+        numbers = [np.fromiter(map(known.__getitem__, split_words(t)), np.int32) for t in docs.column("text")]
+        self.lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
+        number = np.concatenate(numbers)
+        del numbers
+        digests = np.frombuffer(known.digests, np.uint64).reshape(-1, 2)
         ends = np.cumsum(self.lengths)
         # Nothing comes before or after a document without an id.
         named = np.repeat(~np.array(docs.column("doc_id").is_null()), self.lengths)
@@ -206,7 +209,7 @@ def _cutting(shards: int, words: int):
         edges[starts + words] -= 1  # starts differ, and so do their ends
         covered = np.cumsum(edges[:-1]) > 0
         texts, removed, at = [], [], 0
-        for text, n in zip(block.texts, block.lengths.tolist()):
+        for text, n in zip(map(split_words, docs.column("text")), block.lengths.tolist()):
             gone = covered[at:at + n]
             removed.append(int(gone.sum()))
             texts.append(b" ".join([text[i] for i in np.flatnonzero(~gone)] if removed[-1] else text))
