@@ -130,10 +130,15 @@ def reject_reason(feed: FeedKind) -> Column:
     return reason.when((text != "") & parse_decimal_comma(text).isNull(), F.lit("bad_quantity"))
 
 
+def _file_keys(lines: DataFrame) -> list[str]:
+    """What tells the files of a line table apart: the name, and the delivery date where there is one."""
+    return [c for c in ("file_name", "delivered") if c in lines.columns]
+
+
 def _records(lines: DataFrame, feed: FeedKind, columns: list[Column]) -> DataFrame:
     """Typed columns of every line, with ``reason`` and ``line`` filled for those that cannot be read."""
     parsed = lines.withColumn("_f", _fields(F.col("line"))).withColumn("reason", reject_reason(feed))
-    return parsed.select("file_name", "line_no", "prefix", "as_of", "volume", *columns, "reason",
+    return parsed.select(*_file_keys(lines), "line_no", "prefix", "as_of", "volume", *columns, "reason",
                          F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
 
 
@@ -170,9 +175,10 @@ def holder_lines_marked(lines: DataFrame, dates: Iterable[date] | None = None,
                         prefixes: Iterable[str] | None = None) -> DataFrame:
     """Lines of the analytical holder files; ``detail`` is false for each file's first and last line."""
     files = feed_files(lines, HOLDER, dates, prefixes)
-    bounds = (files.groupBy("file_name")
+    keys = _file_keys(files)
+    bounds = (files.groupBy(*keys)
               .agg(F.min("line_no").alias("_first_no"), F.max("line_no").alias("_last_no")))
-    return (files.join(bounds, "file_name")
+    return (files.join(bounds, keys)
             .withColumn("detail", (F.col("line_no") > F.col("_first_no")) & (F.col("line_no") < F.col("_last_no")))
             .drop("_first_no", "_last_no"))
 

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from posrecon.operators.running import nulls_last, running
-from posrecon.plans import allocation, daily, netting, successions, tax_ids
+from posrecon.plans import allocation, daily, gaps, netting, successions, tax_ids
 from tests.helpers import TABLES, bag, duck
 
 QUERIES = {
     "code_successions": (successions.code_successions, successions.CODE_SUCCESSIONS_SQL),
+    "ledger_history_gaps": (gaps.ledger_history_gaps, gaps.LEDGER_HISTORY_GAPS_SQL),
     "lot_allocation": (allocation.lot_allocation, allocation.LOT_ALLOCATION_SQL),
     "netting_breaks": (lambda *a: netting.netting_breaks(*a).drop("others"), netting.NETTING_BREAKS_SQL),
     "tax_id_corrections": (tax_ids.tax_id_corrections, tax_ids.TAX_ID_CORRECTIONS_SQL),
