@@ -18,7 +18,7 @@ from posrecon.schemas import QTY
 TAX_ID_PUNCTUATION = ".,-/"
 
 # A custodian quantity: optional minus, digits, optional decimal comma with digits.
-DECIMAL_COMMA_PATTERN = r"^-?[0-9]+(,[0-9]+)?$"
+DECIMAL_COMMA_PATTERN = r"^-?[0-9]+(,[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

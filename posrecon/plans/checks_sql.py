@@ -98,7 +98,7 @@ SELECT as_of, short_name, account, count(*) AS lines, count(DISTINCT instrument)
 FROM (SELECT c.* FROM custody_rows c
       LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY as_of, short_name ORDER BY volume, line_no, file_name) AS rn2
                  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY as_of, raw_tax_id ORDER BY volume, line_no, file_name) AS rn
-                       FROM registry_rows WHERE prefix = {FUNDS}) WHERE rn = 1) WHERE short_name IS NOT NULL) WHERE rn2 = 1) r
+                       FROM registry_rows) WHERE rn = 1) WHERE short_name IS NOT NULL) WHERE rn2 = 1) r
         ON r.as_of = c.as_of AND r.short_name = c.short_name
       WHERE c.prefix = {FUNDS} AND c.instrument_type IS DISTINCT FROM {CFF} AND r.tax_id IS NULL)
 GROUP BY as_of, short_name, account""")

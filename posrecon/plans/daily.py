@@ -122,7 +122,10 @@ def instrument_dimension(spark: SparkSession, data_dir: str, as_of: date = DEFAU
 def holder_dimension(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                      run_date: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Active holders' tax ids paired with ledger client ids and a custodian name."""
-    return _drop_as_of(inputs_for_day(spark, data_dir, as_of, run_date, rules).holder_dim)
+    inp = inputs_for_day(spark, data_dir, as_of, run_date, rules, persist="checkpoint")
+    # Read in several branches of the dimension, so built once.
+    inp.prepare((("manager_holder_rows", "ledger_positions"), ("fund_positions",)))
+    return _drop_as_of(inp.holder_dim)
 
 
 def fund_breaks(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,

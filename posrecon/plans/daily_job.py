@@ -82,7 +82,7 @@ def ingest_feeds(store: ReportStore, tables: Tables, dates: list[date], rules: R
     lines, funds, manager = tables.feeds, [rules.funds_prefix], [rules.manager_prefix]
     parsed = {
         "custody_rows": feeds.custody_records(lines.custody_lines, dates, manager + funds),
-        "registry_rows": feeds.registry_records(lines.registry_lines, dates, funds),
+        "registry_rows": feeds.registry_records(lines.registry_lines, dates),
         "manager_holder_rows": feeds.holder_records(feeds.holder_body(lines.holder_lines, dates, manager)),
     }
     typed = DatedTables(store.spark, f"{store.root}/_feeds")

@@ -107,7 +107,7 @@ CTES = {
     "mgr_custody": f"SELECT * FROM custody_rows WHERE prefix = {MGR} AND as_of = {AS_OF}",
     "fund_custody": f"SELECT * FROM custody_rows WHERE prefix = {FUNDS} AND as_of = {AS_OF}",
     "reg_clean": f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY raw_tax_id
-        ORDER BY volume, line_no, file_name) AS rn FROM registry_rows WHERE as_of = {AS_OF} AND prefix = {FUNDS})
+        ORDER BY volume, line_no, file_name) AS rn FROM registry_rows WHERE as_of = {AS_OF})
       WHERE rn = 1""",
     "reg_short": """SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY short_name
         ORDER BY volume, line_no, file_name) AS rn FROM reg_clean WHERE short_name IS NOT NULL) WHERE rn = 1""",

@@ -92,8 +92,7 @@ class ReconInputs:
 
     @cached_property
     def registry_rows(self) -> DataFrame:
-        rows, _ = feeds.parse_registry(self.tables.feeds.registry_lines, self.scope.dates,
-                                       [self.rules.funds_prefix])
+        rows, _ = feeds.parse_registry(self.tables.feeds.registry_lines, self.scope.dates)
         return rows
 
     @cached_property

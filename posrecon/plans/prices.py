@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from posrecon.functions.scalar import is_weekday, next_business_day, previous_business_day
 from posrecon.rules import DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF
+from posrecon.schemas import PRICE
 from posrecon.sources.tables import read_table
 
-# Factors of these types have an exact product of at most 38 digits.
-EXACT_QUANTITY, EXACT_PRICE = "decimal(20,8)", "decimal(17,8)"
-
 SECURITY_VERSIONS_SQL = """
 WITH last_entry AS (
   SELECT * FROM security_history QUALIFY row_number() OVER (PARTITION BY security_id, valid_from ORDER BY change_id DESC) = 1),
@@ -24,6 +22,7 @@ changes AS (
 SELECT security_id, valid_from, CAST(lead(valid_from) OVER (PARTITION BY security_id ORDER BY valid_from) - INTERVAL 1 DAY AS DATE)
   AS valid_to, maturity_date, nominal_price FROM changes"""
 
+# Exact while quantity and price have at most 38 digits together, unlike the query itself.
 PORTFOLIO_VALUE_CHANGES_SQL = f"""
 WITH versions AS ({SECURITY_VERSIONS_SQL}),
 days AS (SELECT d, CASE WHEN dayofweek(d) = 1 THEN d - 3 ELSE d - 1 END AS p FROM
@@ -63,6 +62,21 @@ def security_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions(read_table(spark, data_dir, "security_history"))
 
 
+def cents(quantity: Column, price: Column) -> Column:
+    """``quantity * price`` rounded to 2 decimals, halves away from zero, exactly for all declared quantities and prices.
+
+    The whole product can need 42 digits, more than a decimal has.  So whole and
+    fractional units are multiplied apart, and only the part behind the point is rounded.
+    """
+    size, rate = F.abs(quantity).cast("decimal(26,8)"), F.abs(price).cast(PRICE)
+    units = F.floor(size).cast("decimal(18,0)")
+    whole = units * rate
+    money = F.floor(whole).cast("decimal(28,0)")
+    rest = (whole - money).cast("decimal(9,8)") + (size - units).cast("decimal(9,8)") * rate
+    total = (money + F.round(rest, 2).cast("decimal(20,2)")).cast("decimal(38,2)")
+    return F.when((quantity < 0) != (price < 0), -total).otherwise(total)
+
+
 def daily_prices(history: DataFrame, first: date, last: date) -> DataFrame:
     """Price (null if the version in force has none) per security and day on which a version is in force."""
     day = F.explode(F.sequence(F.greatest("valid_from", F.lit(first)), F.least(F.coalesce("valid_to", F.lit(last)), F.lit(last))))
@@ -85,15 +99,15 @@ def portfolio_value_changes(spark: SparkSession, data_dir: str, first: date = DE
                                     none.alias("q"), F.col("q").alias("pq")))
             .where(F.col("day").between(F.lit(first), F.lit(last)) & (F.col("day") > F.lit(first)))
             .groupBy("client_id", "security_id", "day")
-            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(EXACT_QUANTITY).alias(c) for c in ("q", "pq")]))
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(26,8)").alias(c) for c in ("q", "pq")]))
     prices = daily_prices(read_table(spark, data_dir, "security_history"), first, last)
     listed = read_table(spark, data_dir, "securities").select("security_id", "nominal_price")
     before = prices.select("security_id", F.col("day").alias("before"), F.col("price").alias("pprice"))
     priced = (held.withColumn("before", previous_business_day("day")).join(listed, "security_id", "left")
               .join(prices, ["security_id", "day"], "left").join(before, ["security_id", "before"], "left"))
     price = lambda c: F.coalesce(F.when(F.col(c).isNull(), F.col("nominal_price")).otherwise(F.col(c)["nominal_price"]),
-                                 F.lit(0)).cast(EXACT_PRICE)
-    worth = lambda quantity, c: F.sum(F.round(quantity.cast(EXACT_QUANTITY) * price(c), 2)).cast("decimal(38,2)")
+                                 F.lit(0)).cast(PRICE)
+    worth = lambda quantity, c: F.sum(cents(quantity, price(c))).cast("decimal(38,2)")
     return (priced.groupBy(F.col("day").alias("position_date"), "client_id")
             .agg(worth(F.col("pq"), "pprice").alias("prev_value"), worth(F.col("q") - F.col("pq"), "pprice").alias("traded"),
                  worth(F.col("q"), "price").alias("value"))

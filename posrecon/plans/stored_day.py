@@ -60,10 +60,10 @@ def store_day(spark: SparkSession, data_dir: str, as_of: date, root: str) -> Non
 def stored_inputs(spark: SparkSession, root: str, as_of: date, rules: Rules = DEFAULT_RULES) -> ReconInputs:
     """The inputs of a reconciliation of ``as_of``, judged on that day, from the stored tables."""
     store, no_lines = DatedTables(spark, root), spark.createDataFrame([], schemas.FEED_LINES)
-    prefixes = {"custody_rows": [rules.manager_prefix, rules.funds_prefix], "registry_rows": [rules.funds_prefix],
-                "manager_holder_rows": [rules.manager_prefix]}
+    prefixes = {"custody_rows": F.col("prefix").isin(rules.manager_prefix, rules.funds_prefix), "registry_rows": F.lit(True),
+                "manager_holder_rows": F.col("prefix") == rules.manager_prefix}
     parsed = {name: feeds.readable(store.read(name, typed.schema))
-              .where((F.col("as_of") == F.lit(as_of)) & F.col("prefix").isin(prefixes[name]))
+              .where((F.col("as_of") == F.lit(as_of)) & prefixes[name])
               for name, typed in feed_records(FeedTables(no_lines, no_lines, no_lines), as_of).items()}
     tables = Tables(LedgerTables(**snapshot_tables(spark, root, as_of)), FeedTables(no_lines, no_lines, no_lines))
     return ReconInputs(tables, Scope.day(as_of, as_of), rules, persist="checkpoint", parsed=parsed).prepare()

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Bumped when the layout of written state changes, so old state is not reused.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def choose_root(master: str, named: str | None, warehouse: str) -> str:

@@ -1,9 +1,10 @@
 """Instrument-level reconciliation kept up to date while custodian files stream in.
 
-Each micro-batch stores its custody lines by date under the batch id
-(overwritten on replay, so a replayed batch is not counted twice).  The dates
-of its files are then reconciled again from everything received for them,
-against the static ledger and registry, and their results are replaced.  Dates no batch touched are left alone.
+Each micro-batch adds its custody up per date and instrument and stores these
+totals under the batch id (overwritten on replay, so a replayed batch is not
+counted twice).  The dates of its files are then compared with the static ledger
+from the totals of all batches, and their results are replaced.  No file is read
+twice, and dates no batch touched are left alone.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posrecon import schemas
+from posrecon.operators import reconcile
 from posrecon.plans.inputs import ReconInputs
 from posrecon.rules import DEFAULT_RULES, Rules
 from posrecon.scope import Scope
 from posrecon.session import job_dir
-from posrecon.sinks.tables import DatedTables
+from posrecon.sinks.tables import DatedTables, read_if_there
 from posrecon.sources import feeds
 from posrecon.sources.tables import Tables
 from posrecon.streaming.sources import table_stream
@@ -28,26 +30,31 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("ledger_qty", schemas.QTY), T.StructField("diff", schemas.DIFF),
     T.StructField("as_of", T.DateType()),
 ])
-RECEIVED_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()), T.StructField("as_of", T.DateType()), T.StructField("batch", T.LongType()),
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("instrument", T.StringType()), T.StructField("custodian_qty", schemas.QTY),
+    T.StructField("as_of", T.DateType()), T.StructField("batch", T.LongType()),
 ])
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, tables: Tables,
                   rules: Rules) -> None:
-    """Keep the batch's custody lines by date and reconcile the dates of its files again."""
-    prefixes = [rules.manager_prefix, rules.funds_prefix]
-    (feeds.feed_files(batch, feeds.CUSTODY, prefixes=prefixes).select("file_name", "line_no", "line", "as_of")
-     .write.mode("overwrite").partitionBy("as_of").parquet(f"{root}/received/batch={batch_id}"))
-    received = spark.read.schema(RECEIVED_SCHEMA).parquet(f"{root}/received")
-    dates = sorted(r["as_of"] for r in received.where(F.col("batch") == batch_id).select("as_of").distinct().collect())
+    """Store the batch's custody totals by date and reconcile the dates of its files again.
+
+    Files of other prefixes hold nothing to compare, but their dates are reconciled too.
+    """
+    batch = batch.persist()
+    dates = sorted(r["as_of"] for r in feeds.feed_files(batch, feeds.CUSTODY).select("as_of").distinct().collect())
     if not dates:
         return
-    lines = received.where(F.col("as_of").isin(dates)).select("file_name", "line_no", "line")
-    rows, _ = feeds.parse_custody(lines, dates, prefixes)
+    rows, _ = feeds.parse_custody(batch, dates, [rules.manager_prefix, rules.funds_prefix])
     inp = ReconInputs(tables, Scope(tuple(dates)), rules, parsed={"custody_rows": rows})
-    DatedTables(spark, root).publish({"result": inp.instrument_recon.select(*RESULT_COLUMNS)}, dates)
+    inp.custodian_totals.write.mode("overwrite").partitionBy("as_of").parquet(f"{root}/totals/batch={batch_id}")
+    batch.unpersist()
+    stored = read_if_there(spark, TOTALS_SCHEMA, f"{root}/totals").where(F.col("as_of").isin(dates))
+    keys = ["as_of", "instrument"]
+    result = reconcile.reconcile(reconcile.totals(stored, keys, "custodian_qty", "custodian_qty"),
+                                 reconcile.totals(inp.ledger_positions, keys, out="ledger_qty"), keys)
+    DatedTables(spark, root).publish({"result": result.select(*RESULT_COLUMNS)}, dates)
 
 
 def streaming_break_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -72,16 +72,17 @@ def relay_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def relay_new(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Append the requests of a batch that the outbox does not hold yet.
 
-    The outbox is the memory: its days from the dedup horizon before the
-    batch's earliest request are searched, so late first deliveries are kept
-    and older days are never read.  A replayed batch overwrites its own folder.
+    The outbox is the memory.  A copy is received within the dedup horizon of the
+    first delivery, so only the days around each of the batch's requests are
+    searched, one more on either side in case the session's time zone has
+    changed.  Late first deliveries are kept.  A replayed batch overwrites its own folder.
     """
     first = (relay_stream(batch).groupBy("request_id")
              .agg(F.min(F.struct("received_at", "message")).alias("m")).select("request_id", "m.*"))
-    earliest = batch.agg(F.min("received_at") - F.expr(f"INTERVAL {DEDUP_HORIZON}")).first()[0]
-    sent = read_if_there(spark, DEDUP_SCHEMA, f"{root}/outbox").where(F.col("batch") != batch_id)
-    if earliest is not None:
-        sent = sent.where(F.col("day") >= F.lit(earliest.date()))
+    horizon = F.expr(f"INTERVAL {DEDUP_HORIZON}")
+    around = F.sequence(F.date_sub(F.to_date(F.col("received_at") - horizon), 1), F.date_add(F.to_date(F.col("received_at") + horizon), 1))
+    days = [r[0] for r in batch.select(F.explode(around)).distinct().collect()]
+    sent = read_if_there(spark, DEDUP_SCHEMA, f"{root}/outbox").where((F.col("batch") != batch_id) & F.col("day").isin(days))
     (first.join(sent.select("request_id"), "request_id", "left_anti").withColumn("day", F.to_date("received_at"))
      .write.mode("overwrite").partitionBy("day").parquet(f"{root}/outbox/batch={batch_id}"))
 

@@ -36,6 +36,13 @@ def test_parse_decimal_comma(spark):
     assert one(spark, S.valid_decimal_comma(F.lit("1.234,5"))) is False
     assert one(spark, S.valid_decimal_comma(F.lit(""))) is True
     assert one(spark, S.valid_decimal_comma(F.lit("-7"))) is True
+    for text in ("5\r", "5\n", "5\u0085", "5 "):
+        assert one(spark, S.parse_decimal_comma(F.lit(text))) is None and one(spark, S.valid_decimal_comma(F.lit(text))) is False
+
+
+def test_strip_code_marker(spark):
+    assert one(spark, S.strip_code_marker(F.lit("#CDB1#2"))) == "CDB12"
+    assert one(spark, S.strip_code_marker(F.lit(None).cast("string"))) is None
 
 
 def test_compact_date(spark):

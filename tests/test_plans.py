@@ -21,3 +21,8 @@ def test_scan_pushes_date_filter(spark, sf0001):
     plan = daily.ledger_positions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     pushed = [line for line in plan.split("\n") if "position_history" in line and "PushedFilters" in line]
     assert pushed and ("EqualTo(position_date,2026-11-18)" in pushed[0] or "In(position_date" in pushed[0])
+
+
+def test_holder_dimension_builds_its_inputs_before(spark, sf0001):
+    plan = daily.holder_dimension(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "line_no" not in plan and "security_id" not in plan

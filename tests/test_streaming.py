@@ -60,6 +60,24 @@ def test_relay_dedup(spark, sf001, workdir):
     assert out.select("request_id").distinct().count() == out.count()
 
 
+def test_dedup_in_another_time_zone(spark, workdir):
+    # Made-up requests for the test: copies that carry another time, up to a day from the first delivery.
+    table, out = f"{workdir}/in/relay_requests.parquet", f"{workdir}/out"
+    batches = [["(1, '2026-11-18 02:15:00', 'a')"], ["(1, '2026-11-19 01:45:00', 'a')", "(2, '2026-11-01 00:00:00', 'late')"],
+               ["(1, '2026-11-17 02:30:00', 'a')", "(2, '2026-11-01 23:59:00', 'late')"]]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for rows, other in zip(batches, ("America/Sao_Paulo", "America/Sao_Paulo", "Asia/Tokyo")):
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            new = spark.sql(f"SELECT CAST(c1 AS BIGINT) AS request_id, CAST(c2 AS TIMESTAMP) AS received_at, c3 AS body FROM VALUES {', '.join(rows)} AS t(c1, c2, c3)")
+            new.coalesce(1).write.mode("append").parquet(table)
+            spark.conf.set("spark.sql.session.timeZone", other)
+            got = relay.relay_dedup(spark, f"{workdir}/in", out_dir=out).select("request_id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(r[0] for r in got) == [1, 2]
+
+
 def test_hourly_counts_cover_table(spark, sf001, workdir):
     out = relay.relay_hourly_counts(spark, sf001, out_dir=workdir)
     src = spark.read.parquet(f"{sf001}/relay_requests.parquet")
@@ -80,6 +98,10 @@ def test_holder_stream_equals_batch_with_files_split_across_batches(spark, sf000
     assert bag(q.collect()) == bag(want.collect())
 
 
+def ledger_on(spark, folder, day):
+    return spark.read.parquet(f"{folder}/position_history.parquet").where(F.col("position_date") == F.lit(day).cast("date")).count()
+
+
 def test_break_monitor_equals_batch(spark, sf0001, workdir):
     from posrecon.plans import daily
     landing = f"{workdir}/landing"
@@ -87,9 +109,11 @@ def test_break_monitor_equals_batch(spark, sf0001, workdir):
         if name != "custody_lines":
             spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{landing}/{name}.parquet")
     split_into_files(spark, sf0001, "custody_lines", landing, 3, "file_name")
+    other = [("99999_261121_DPOSICAOCUSTODIA_1.CETIP", 1, "of another participant")]  # a date with no other file
+    spark.createDataFrame(other, schemas.FEED_LINES).write.mode("append").parquet(f"{landing}/custody_lines.parquet")
     out = break_monitor.streaming_break_monitor(spark, landing, out_dir=f"{workdir}/m", max_files_per_trigger=1)
     for d in out.select("as_of").distinct().collect():
         want = daily.instrument_reconciliation(spark, sf0001, as_of=d["as_of"])
         got = out.where(F.col("as_of") == d["as_of"]).drop("as_of")
         assert bag(got.collect()) == bag(want.collect())
-    assert out.select("as_of").distinct().count() == 10
+    assert out.select("as_of").distinct().count() == 10 + (1 if ledger_on(spark, sf0001, "2026-11-21") else 0)
