@@ -1,39 +1,41 @@
 """Scoring of texts with a smoothed n-gram model that is learned from the corpus.
 
-The model is a backoff automaton.  A state is the longest known history; an
-arc for the next word carries its smoothed log probability; where there is no
-arc, a failure arc with a weight of its own leads to the next shorter history.
-A text is read once from left to right and the weights on its way are added up.
-The state after a word depends on the last words only, so all places of a
-block of texts step at once, from the longest history down.
+The model is a backoff automaton.  A state is a history of up to two words that
+the corpus knows; an arc for the next word carries its smoothed log probability
+and leads to the state of the longest known history that then ends there.  Where
+a state has no arc for a word, its failure arc passes on to the next shorter
+history at a cost.  A text is read once from left to right, and the
+weights on its way are added up.  All texts of a block take their steps together.
 
 The model grows with the corpus and is never held in one place.  Texts are
 dealt to blocks.  Each block sends the distinct n-grams it holds, as packed
 hashes, to the shards that count them; each shard answers with the counts over
-the whole corpus; the block then has the part of the automaton that its own
+the whole corpus; the block then builds the part of the automaton that its own
 texts can reach, and scores them.  Both exchanges are ordinary shuffles: blocks
 and shards are as many as ``spark.sql.shuffle.partitions``, which should grow
 with the corpus, and hot words are counted within a block before they are sent.
 
-N-grams are told apart by 64-bit hashes of their words.
+N-grams are told apart by their shard and 40 bits of a hash within it, so about one in
+a hundred thousand shares its count with another, however large the corpus.
 """
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ORDER = 2
+from posrecon.llm.packing import from_planes, pack, planes, unpack
+
+ORDER = 3
 END = b"\n"  # no word holds white space
+KEYS = 1 << 40
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
 
-SENT = "shard int, grams int, block int, keys binary, seen binary"
+SENT = "shard int, grams int, block int, size int, keys binary, seen binary"
 ANSWER = "block int, grams int, shard int, counts binary, totals array<double>"
 
 
@@ -48,39 +50,46 @@ class _Hashes(dict):
 class Block:
     """The words of some texts in a row, and the distinct n-grams at every place."""
 
-    def __init__(self, texts: list[bytes | None], order: int):
-        words = [(t or b"").lower().split() + [END] for t in texts]
-        self.lengths = np.array([len(w) for w in words])
+    def __init__(self, texts: pa.ChunkedArray, order: int):
+        known = _Hashes()
+        hashes = [np.fromiter(map(known.__getitem__, [*(t.as_py() or b"").lower().split(), END]), np.uint64) for t in texts]
+        self.lengths = np.fromiter(map(len, hashes), np.int64, len(hashes))
         self.starts = np.cumsum(self.lengths) - self.lengths
-        word = np.fromiter(map(_Hashes().__getitem__, chain.from_iterable(words)), np.uint64, self.lengths.sum())
-        place = np.arange(len(word)) - np.repeat(self.starts, self.lengths)
-        self.keys, self.at, self.whole = [], [], []
-        gram = word
+        gram = word = np.concatenate(hashes)
+        del hashes, known
+        self.keys, self.first, self.at = [], [], []
         for n in range(1, order + 1):
             if n > 1:  # before the first word of a text stands the end of another
                 gram = np.roll(gram, 1) * _FACTOR ^ word
                 gram = (gram ^ (gram >> _SHIFT)) * _FACTOR
-            keys, at = np.unique(gram, return_inverse=True)
+            keys, first, at = np.unique(gram, return_index=True, return_inverse=True)
             self.keys.append(keys)
-            self.at.append(at)
-            self.whole.append(place >= n - 2)  # a longer history would reach into another text
+            self.first.append(first)
+            self.at.append(at.astype(np.int32))
+
+    def whole(self, n: int) -> np.ndarray:
+        """Where an n-gram ends that does not reach into another text, but for its end."""
+        return np.arange(self.lengths.sum()) - np.repeat(self.starts, self.lengths) >= n - 2
 
 
 def _counting(order: int, shards: int):
-    cuts = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
+    cuts = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+    step = np.uint64((1 << 64) // shards // KEYS + 1)
 
     def count(table: pa.Table) -> pa.Table:
         """The distinct n-grams of one block and how often its training texts hold them, cut by shard."""
-        block = Block(table.column("text").to_pylist(), order)
+        block = Block(table.column("text"), order)
         learn = np.repeat(table.column("learn").to_numpy(), block.lengths)
-        out = {k: [] for k in ("shard", "grams", "block", "keys", "seen")}
-        for n, (keys, at, whole) in enumerate(zip(block.keys, block.at, block.whole), 1):
-            seen = np.bincount(at, learn & whole, len(keys)).astype(np.uint32)
-            ends = [0, *np.searchsorted(keys, cuts), len(keys)]
+        out = {k: [] for k in ("shard", "grams", "block", "size", "keys", "seen")}
+        for n, (keys, at) in enumerate(zip(block.keys, block.at), 1):
+            seen = np.bincount(at, learn & block.whole(n), len(keys)).astype(np.uint32)
+            ends = [*np.searchsorted(keys, cuts), len(keys)]
             for shard, (a, b) in enumerate(zip(ends, ends[1:])):
-                for k, v in zip(out, (shard, n, table.column("block")[0].as_py(), keys[a:b].tobytes(), seen[a:b].tobytes())):
+                packed = pack((keys[a:b] - cuts[shard]) // step, KEYS)
+                for k, v in zip(out, (shard, n, table.column("block")[0].as_py(), b - a, packed, planes(seen[a:b]))):
                     out[k].append(v)
-        return pa.table(out, pa.schema([("shard", pa.int32()), ("grams", pa.int32()), ("block", pa.int32()),
+        whole = pa.int32()
+        return pa.table(out, pa.schema([("shard", whole), ("grams", whole), ("block", whole), ("size", whole),
                                         ("keys", pa.binary()), ("seen", pa.binary())]))
 
     return count
@@ -91,59 +100,93 @@ def _answer(table: pa.Table) -> pa.Table:
 
     The totals (occurrences, kinds, kinds seen once and twice) go to every block.
     """
-    asked = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
-    seen = np.concatenate([np.frombuffer(s, np.uint32) for s in table.column("seen").to_pylist()])
-    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+    sizes = table.column("size").to_pylist()
+    asked = np.concatenate([unpack(k, n, KEYS) for k, n in zip(table.column("keys").to_pylist(), sizes)])
+    seen = np.concatenate([from_planes(s, np.uint32) for s in table.column("seen").to_pylist()])
+    keys, at = np.unique(asked, return_inverse=True)
     counts = np.bincount(at, seen, len(keys)).astype(np.int64)
     totals = [float(x) for x in (counts.sum(), (counts > 0).sum(), (counts == 1).sum(), (counts == 2).sum())]
-    back = np.split(counts[at], np.cumsum([len(a) for a in asked])[:-1])
+    back = np.split(counts[at], np.cumsum(sizes)[:-1])
     return pa.table({"block": table.column("block"), "grams": table.column("grams"), "shard": table.column("shard"),
-                     "counts": pa.array([b.tobytes() for b in back], pa.binary()),
-                     "totals": pa.array([totals] * len(asked), pa.list_(pa.float64()))})
+                     "counts": pa.array([planes(b) for b in back], pa.binary()),
+                     "totals": pa.array([totals] * len(sizes), pa.list_(pa.float64()))})
 
 
-def log_probabilities(block: Block, counts: list[np.ndarray], totals: np.ndarray) -> np.ndarray:
-    """log10 probability of the word at every place.
+class Automaton:
+    """States, arcs and failure arcs for the n-grams of one block.
+
+    ``arcs[n]`` has the log10 probability of the last word of every known
+    (n+1)-gram; ``failures[n]`` what it costs to leave a state of n+1 words
+    for the one without its first word.
 
     Single words: a share of the words seen once, by absolute discounting, goes
     to unknown words.  Longer n-grams: a history seen c times passes on weight
     as if c**b different words followed it, with b from the growth of the number
     of different n-grams over the whole corpus.
     """
-    size, kinds, once, twice = totals[0]
-    if not size:
-        return np.zeros(len(block.at[0]))
-    discount = min(once / (once + 2 * twice), 0.999) if once else 0.5
-    seen = counts[0][block.at[0]]
-    total = np.log10(np.where(seen > 0, seen - discount, discount * kinds) / size)
-    for n in range(1, len(counts)):
-        history = np.roll(seen, 1)
-        seen = np.where(block.whole[n], counts[n][block.at[n]], 0)
-        growth = np.log(max(totals[n][1], 2)) / np.log(max(totals[n][0], 3))
-        state = block.whole[n] & (history > 0)
-        follow = np.power(history, growth, where=state, out=np.ones(len(history)))
-        weight = np.where(state, history, 0) + follow
-        arc = np.log10((seen + follow * 10 ** total) / weight)
-        failure = np.log10(follow / weight) + total
-        total = np.where(state, np.where(seen > 0, arc, failure), total)
-    return total
+
+    def __init__(self, block: Block, counts: list[np.ndarray], totals: np.ndarray):
+        self.block, self.counts = block, counts
+        size, kinds, once, twice = totals[0]
+        discount = min(once / (once + 2 * twice), 0.999) if once else 0.5
+        self.arcs = [np.log10(np.where(counts[0] > 0, counts[0] - discount, discount * kinds) / size)]
+        self.failures = []
+        for n in range(1, len(counts)):
+            growth = np.log(max(totals[n][1], 2)) / np.log(max(totals[n][0], 3))
+            history = np.maximum(counts[n - 1], 1)  # one never seen is no state
+            follow = np.power(history, growth)
+            self.failures.append(np.log10(follow / (history + follow)))
+            end = block.first[n]
+            state, shorter = block.at[n - 1][end - 1], block.at[n - 1][end]
+            self.arcs.append(np.log10((counts[n] + follow[state] * 10 ** self.arcs[n - 1][shorter]) / (history + follow)[state]))
+
+    def scores(self) -> np.ndarray:
+        """log10 probability of every text, reading all of them from left to right."""
+        block, deepest = self.block, len(self.counts) - 1
+        longest = np.argsort(-block.lengths, kind="stable")
+        starts, lengths = block.starts[longest], -block.lengths[longest]
+        total = np.zeros(len(starts))
+        # A state is a number of words before the place.  Every text starts after the end of another.
+        state = np.minimum(self.counts[0][block.at[0][starts - 1]] > 0, deepest).astype(np.int64)
+        for step in range(-lengths[0] if len(lengths) else 0):
+            reading = np.searchsorted(lengths, -step)
+            at, now = starts[:reading] + step, state[:reading].copy()
+            after = np.zeros(reading, np.int64)
+            for n in range(deepest, 0, -1):
+                here = np.flatnonzero(now == n)
+                if len(here):
+                    gram = block.at[n][at[here]]
+                    known = self.counts[n][gram] > 0
+                    go, fail = here[known], here[~known]
+                    total[go] += self.arcs[n][gram[known]]
+                    after[go], now[go] = min(n + 1, deepest), -1
+                    total[fail] += self.failures[n - 1][block.at[n - 1][at[fail] - 1]]
+                    now[fail] = n - 1
+            here = np.flatnonzero(now == 0)
+            word = block.at[0][at[here]]
+            total[here] += self.arcs[0][word]
+            after[here] = np.minimum(self.counts[0][word] > 0, deepest)
+            state[:reading] = after
+        out = np.empty(len(total))
+        out[longest] = total
+        return out
 
 
 def _scoring(order: int):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         rows = sorted(zip(*(answers.column(c).to_pylist() for c in ("grams", "shard", "counts", "totals"))))
-        block = Block(docs.column("text").to_pylist(), order)
-        counts = [np.concatenate([np.frombuffer(c, np.int64) for n, _, c, _ in rows if n == k]) for k in range(1, order + 1)]
+        block = Block(docs.column("text"), order)
+        counts = [np.concatenate([from_planes(c, np.int64) for n, _, c, _ in rows if n == k]) for k in range(1, order + 1)]
         totals = np.array([np.sum([t for n, _, _, t in rows if n == k], 0) for k in range(1, order + 1)])
         seen = counts[0][block.at[0]]
         size, kinds = totals[0][:2]
         add = lambda x: np.add.reduceat(x, block.starts)
         return pa.table({
             "doc_id": docs.column("doc_id"), "held_out": pa.array(~docs.column("learn").to_numpy()),
-            "n_tokens": block.lengths.astype(np.int64), "n_known": add((seen > 0).astype(np.int64)),
+            "n_tokens": block.lengths, "n_known": add((seen > 0).astype(np.int64)),
             "train_tokens": np.full(len(block.starts), int(size)),
             "base_score": add(np.log10((seen + 1) / (size + kinds + 1))),
-            "score": add(log_probabilities(block, counts, totals))})
+            "score": Automaton(block, counts, totals).scores() if size else np.zeros(len(block.starts))})
 
     return score
 

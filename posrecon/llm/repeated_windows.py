@@ -28,6 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posrecon.llm.packing import from_planes, pack, planes, unpack
+
 WORDS = 13
 # Counters in each of a shard's two rows; more windows than this in a shard only weaken the filter.
 COUNTERS = 1 << 24
@@ -53,25 +55,6 @@ class _Words(dict):
         return number
 
 
-def pack(cells: np.ndarray, top: int = COUNTERS) -> bytes:
-    """Ascending numbers below ``top`` in little more than log2(top / count) bits each.
-
-    The low bits stand as they are; the high ones are the gaps between set bits.
-    """
-    low = (top // max(len(cells), 1)).bit_length() - 1 if len(cells) < top else 0
-    high = np.zeros((int(cells[-1]) >> low) + len(cells) if len(cells) else 0, np.uint8)
-    high[(cells >> np.uint32(low)).astype(np.int64) + np.arange(len(cells))] = 1
-    lows = (cells[:, None] >> np.arange(low, dtype=np.uint32)) & np.uint32(1)
-    return np.packbits(np.concatenate([lows.ravel().astype(np.uint8), high])).tobytes()
-
-
-def unpack(packed: bytes, size: int, top: int = COUNTERS) -> np.ndarray:
-    low = (top // max(size, 1)).bit_length() - 1 if size < top else 0
-    bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-    lows = bits[:size * low].reshape(size, low) @ (1 << np.arange(low, dtype=np.int64))
-    return ((np.flatnonzero(bits[size * low:])[:size] - np.arange(size)) << low) + lows
-
-
 def _bits(packed: bytes, size: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, np.uint8), count=size).astype(bool)
 
@@ -135,7 +118,7 @@ def _sketching(shards: int, words: int):
         block, number, rows = Block(docs, shards, words), docs.column("block")[0].as_py(), []
         for shard in block.slices:
             first, second = block.cells(shard)
-            rows.append((shard, number, len(first), pack(first), pack(np.sort(second))))
+            rows.append((shard, number, len(first), pack(first, COUNTERS), pack(np.sort(second), COUNTERS)))
         return _message(SKETCH, rows)
 
     return sketch
@@ -146,7 +129,7 @@ def _estimate(sent: pa.Table) -> pa.Table:
     rows = list(zip(*(sent.column(c).to_pylist() for c in ("block", "shard", "size"))))
     above = []
     for row in ("first", "second"):
-        cells = [unpack(c, n) for c, (_, _, n) in zip(sent.column(row).to_pylist(), rows)]
+        cells = [unpack(c, n, COUNTERS) for c, (_, _, n) in zip(sent.column(row).to_pylist(), rows)]
         counters = np.zeros(COUNTERS, np.uint8)
         for c in cells:
             at, seen = np.unique(c, return_counts=True)
@@ -168,10 +151,8 @@ def _asking(shards: int, words: int):
             second = np.empty(size, bool)
             second[np.argsort(block.cells(shard)[1], kind="stable")] = _bits(bits[len(bits) // 2:], size)
             several &= second
-            docs_of = block.docs[part][several]
-            # Bytes of equal weight side by side: the upper ones are mostly alike and compress well.
             rows.append((shard, number, size, np.packbits(several).tobytes(), block.keys[part][several].tobytes(),
-                         block.tails[part][several].tobytes(), docs_of.view(np.uint8).reshape(-1, 8).T.tobytes()))
+                         block.tails[part][several].tobytes(), planes(block.docs[part][several])))
         return _message(ASKED, rows)
 
     return ask
@@ -183,8 +164,8 @@ def _judge(asked: pa.Table) -> pa.Table:
         return np.frombuffer(b"".join(asked.column(name).to_pylist()), kind)
 
     keys, tails = joined("keys", np.uint64), joined("tails", np.uint32)
-    parts = [np.frombuffer(d, np.uint8).reshape(8, -1).T for d in asked.column("docs").to_pylist()]
-    docs = np.ascontiguousarray(np.concatenate(parts)).view(np.int64).ravel()
+    parts = [from_planes(d, np.int64) for d in asked.column("docs").to_pylist()]
+    docs = np.concatenate(parts)
     order = np.lexsort((tails, keys))
     k, t = keys[order], tails[order]
     first = np.flatnonzero(np.concatenate([[True], (k[1:] != k[:-1]) | (t[1:] != t[:-1])])[:len(k)])

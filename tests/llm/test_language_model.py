@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from posrecon.llm.language_model import score_texts
@@ -13,31 +14,40 @@ TEXTS = [" ".join(COMMON[(i * j) % 12] for j in range(1, 30)) for i in range(1,
     "The CAT sat", "the cat  sat\non É", None, "", " \t ", "x" * 5000 + " the", "the cat sat"]
 
 
-def plain_scores(texts, learned):
+def plain_scores(texts, learned, order):
+    """Scores from plain counters of all n-grams, the probability of a word by recursion over its history."""
     tokens = lambda t: "".join(c.lower() if c.isascii() else c for c in t or "").split() + ["\n"]
-    one, two = Counter(), Counter()
-    for t in learned:
-        one.update(tokens(t))
-        two.update(zip(["\n"] + tokens(t), tokens(t)))
-    size, kinds = sum(one.values()), len(one)
-    times = Counter(one.values())
+
+    def grams(t, n):
+        row = ["\n"] + tokens(t)  # the end of another text comes first
+        return [tuple(row[i - n + 1:i + 1]) for i in range(max(1, n - 1), len(row))]
+
+    seen = [Counter(g for t in learned for g in grams(t, n)) for n in range(1, order + 1)]
+    size, kinds, times = sum(seen[0].values()), len(seen[0]), Counter(seen[0].values())
     discount = min(times[1] / (times[1] + 2 * times[2]), 0.999)
-    growth = math.log(len(two)) / math.log(sum(two.values()))
+    growth = [math.log(len(c)) / math.log(sum(c.values())) for c in seen]
+
+    def chance(gram):
+        n = len(gram)
+        if n == 1:
+            return (seen[0][gram] - discount if seen[0][gram] else discount * kinds) / size
+        before, shorter = seen[n - 2][gram[:-1]], chance(gram[1:])
+        follow = before ** growth[n - 1]
+        return (seen[n - 1][gram] + follow * shorter) / (before + follow) if before else shorter
+
     for t in texts:
-        base = total = 0.0
-        for h, w in zip(["\n"] + tokens(t), tokens(t)):
-            base += math.log10((one[w] + 1) / (size + kinds + 1))
-            p = (one[w] - discount if one[w] else discount * kinds) / size
-            if one[h]:
-                p = (two[h, w] + one[h] ** growth * p) / (one[h] + one[h] ** growth)
-            total += math.log10(p)
-        yield len(tokens(t)), sum(one[w] > 0 for w in tokens(t)), size, round(base, 6), round(total, 6)
+        row = ["\n"] + tokens(t)
+        words = row[1:]
+        base = sum(math.log10((seen[0][w,] + 1) / (size + kinds + 1)) for w in words)
+        total = sum(math.log10(chance(tuple(row[max(0, i - order + 1):i + 1]))) for i in range(1, len(row)))
+        yield len(words), sum(seen[0][w,] > 0 for w in words), size, round(base, 6), round(total, 6)
 
 
-def test_scores_equal_plain_counts(spark):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_equal_plain_counts(spark, order):
     docs = frame(spark, TEXTS).withColumn("block", F.lit("x")).withColumn("learn", F.lit(7))
-    got = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 3 != 1).collect()}
-    want = plain_scores(TEXTS, [t for i, t in enumerate(TEXTS) if i % 3 != 1])
+    got = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 3 != 1, order=order).collect()}
+    want = plain_scores(TEXTS, [t for i, t in enumerate(TEXTS) if i % 3 != 1], order)
     for i, w in enumerate(want):
         r = got[i]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6), round(r["score"], 6)) == w

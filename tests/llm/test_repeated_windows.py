@@ -3,10 +3,9 @@
 import hashlib
 import re
 
-import numpy as np
 import pytest
 
-from posrecon.llm.repeated_windows import COUNTERS, deduplicated_documents, pack, remove_repeated_windows, unpack
+from posrecon.llm.repeated_windows import deduplicated_documents, remove_repeated_windows
 from tests.llm.corpus import frame, words
 
 
@@ -62,9 +61,3 @@ def test_query_returns_digests_of_whole_texts(spark, sf0001):
     assert got.columns == ["doc_id", "n_words", "n_removed", "kept_sha256"]
     want = [(i, n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, kept, n, gone in by_scan([tuple(r) for r in rows], 13)]
     assert sorted(map(tuple, got.collect())) == sorted(want)
-
-
-@pytest.mark.parametrize("size", [0, 1, 5000])
-def test_packed_positions_return(size):
-    cells = np.sort(np.random.default_rng(size).integers(0, COUNTERS, size).astype(np.uint32))
-    assert (unpack(pack(cells), size) == cells).all() and len(pack(cells)) <= size * 2 + 8
