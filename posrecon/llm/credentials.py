@@ -11,14 +11,17 @@ identifier:
 * an account name (``identifier``) needs a secret of any kind;
 * a service address (``endpoint``) needs an identifier that has a secret.
 
-Parts of one document are joined by position over sorted starts, so a text
-with very many of them costs no more than sorting them.
+Parts of one document are joined as intervals over sorted starts, so a text
+with very many of them costs no more than sorting them, and a very long secret
+reaches as far as its last character.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,9 +47,18 @@ RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _near(starts: list[int], start: int, end: int) -> bool:
-    """Whether any of the sorted ``starts`` lies in the scope around ``start`` to ``end``."""
-    return bisect_left(starts, start - SCOPE) < bisect_right(starts, end + SCOPE)
+class _Parts:
+    """Intervals by start, to be asked whether any of them reaches into a scope."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        spans = sorted(spans)
+        self.starts = [s for s, _ in spans]
+        self.reach = list(accumulate((e for _, e in spans), max))
+
+    def near(self, start: int, end: int) -> bool:
+        """Whether one lies, in part at least, in the scope around ``start`` to ``end``."""
+        before = bisect_right(self.starts, end + SCOPE)
+        return before > 0 and self.reach[before - 1] >= start - SCOPE
 
 
 def _linked(text: str, base: list[tuple]) -> list[tuple]:
@@ -62,15 +74,15 @@ def _linked(text: str, base: list[tuple]) -> list[tuple]:
     owners = sorted(names + keys)
     if not owners:
         return []
-    owner_starts = [s for s, _ in owners]
+    near_owner = _Parts(owners).near
     weak = [m.span() for m in RANDOM.finditer(text)
             if free(m) and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-            and _near(owner_starts, *m.span())]
-    secrets = sorted([s for s, _ in weak] + [s for kind, s, _ in base if kind != "access"])
-    complete = [s for s, e in owners if _near(secrets, s, e)]
-    found = [("identifier", s, e) for s, e in names if _near(secrets, s, e)]
+            and near_owner(*m.span())]
+    near_secret = _Parts(weak + [(s, e) for kind, s, e in base if kind != "access"]).near
+    near_complete = _Parts(o for o in owners if near_secret(*o)).near
+    found = [("identifier", s, e) for s, e in names if near_secret(s, e)]
     found += [("secret", s, e) for s, e in weak]
-    return found + [("endpoint", *m.span()) for m in ENDPOINT.finditer(text) if free(m) and _near(complete, *m.span())]
+    return found + [("endpoint", *m.span()) for m in ENDPOINT.finditer(text) if free(m) and near_complete(*m.span())]
 
 
 def spans_of(text: str | None) -> list[tuple[str, int, int]]:
@@ -90,14 +102,14 @@ def credential_spans(texts: pa.Array) -> pa.Array:
     return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in spans_of(t)] for t in texts.to_pylist()], SPANS)
 
 
-def find_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``credentials``, the array of (kind, start, end) spans of each whole text.
+def find_credentials(docs: DataFrame, text: str = "text", into: str = "credentials") -> DataFrame:
+    """``docs`` with a new column ``into``, the array of (kind, start, end) spans of each whole text.
 
     A null or empty text has an empty array.  Rows are never dropped, and
-    repeated rows are treated alike.
+    repeated rows are treated alike.  A column that is called ``into`` already is replaced.
     """
     spans = F.arrow_udf(credential_spans, "array<struct<kind:string,start:int,end:int>>")
-    return docs.withColumn("credentials", spans(text))
+    return docs.withColumn(into, spans(text))
 
 
 def _listed(spans: Column) -> Column:

@@ -7,15 +7,20 @@ it is kept, links too.  Only where that element is the page's body, nothing
 sets the article apart from the site's own lists of links.  There such a list
 before or after the article is left out if its density is below the body's.
 
+A heading before that element is its title and stays, with what lies between.
+
 Elements that are never part of an article go before that, by what they are
 (navigation, forms, scripts) or by what their class or id calls them (menus,
-adverts, notices, comments), unless an article lies inside them.
+adverts, notices, comments), unless an article lies inside them.  In an article,
+paragraphs and other text are kept whatever they are called.  Of elements with
+equal sums the one that ends first in the page counts.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -30,19 +35,36 @@ HOLDERS = frozenset("article blockquote body center div html main section table
 ARTICLE = frozenset(("article", "main"))
 NEVER = frozenset("""aside button canvas dialog footer form head iframe nav noscript object script select style svg template
     textarea title""".split())
-NAMED = re.compile(r"""(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comment\w*|consent|cookies?|disclaimer|disqus|
-    footer|menu|modal|nav\w*|newsletter|notice|notification|popup|promo\w*|related|replies|share|sharing|sidebar|social|
-    sponsor\w*|subscribe|toolbar)(?:[^a-z]|$)""", re.VERBOSE)
+# What a class or id calls things that are no part of an article, and words that may follow such a name.
+NAMES = frozenset("""ad ads banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer menu modal
+    nav navbar navigation newsletter notice notices notification popup promo promos related replies share sharing sidebar social
+    sponsor sponsored subscribe toolbar""".split())
+HOLDING = frozenset("""area articles bar block box button buttons container content form group icons inner item items links list
+    panel posts section slot stories thread unit widget wrap wrapper""".split())
+# Elements that hold text itself; in an article their names say nothing against them.
+TEXTUAL = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be missing, and what ends the search for an open one.
 IMPLIED = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
 
 
+def names_no_article(label: str) -> bool:
+    """Whether one of the words of a class or id is such a name: "cookie-notice" or "comment-list", but not "share-price"."""
+    for name in label.split():
+        words = [w for w in re.split("[^a-z]+", name) if w]
+        while len(words) > 1 and words[-1] in HOLDING:
+            words.pop()
+        if words and (words[-1] in NAMES or words[-1].startswith("advert")):
+            return True
+    return False
+
+
 class Element:
-    __slots__ = ("tag", "parent", "kids", "named", "holds_article", "chars", "tags", "link_chars", "link_tags", "sum", "before")
+    __slots__ = ("tag", "parent", "kids", "named", "inside", "holds_article", "chars", "tags", "link_chars", "link_tags", "sum", "before")
 
-    def __init__(self, tag: str, parent: Element | None, named: bool = False):
-        self.tag, self.parent, self.named = tag, parent, named
+    def __init__(self, tag: str, parent: Element | None):
+        self.tag, self.parent, self.named = tag, parent, False
+        self.inside = bool(parent) and (parent.inside or parent.tag in ARTICLE)  # an article
         self.kids: list[str | Element] = []
         self.holds_article = tag in ARTICLE
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -63,6 +85,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
         self.holders = [self.root]
+        self.counts: Counter[str] = Counter()  # open elements
         self.feed(html)
         self.close()
         while self.open.parent:
@@ -71,10 +94,8 @@ class Page(HTMLParser):
     def _leave(self) -> None:
         e, up = self.open, self.open.parent
         self.open = up
-        inside = up
-        while inside and inside.tag not in ARTICLE:
-            inside = inside.parent
-        if e.tag in NEVER or e.tag == "header" and not inside or e.named and not e.holds_article:
+        self.counts[e.tag] -= 1
+        if e.tag in NEVER or e.tag == "header" and not e.inside or e.named and not e.holds_article:
             del self.holders[e.before:]
             up.kids[-1] = Element("div", up) if e.tag in BLOCK else " "
             return
@@ -88,6 +109,8 @@ class Page(HTMLParser):
 
     def _leave_to(self, tags: set | frozenset, until: set | frozenset) -> None:
         """Close the nearest open element among ``tags``, unless one of ``until`` stands before it."""
+        if not any(self.counts[t] for t in tags):
+            return
         e = self.open
         while e.parent and e.tag not in tags:
             if e.tag in until:
@@ -112,7 +135,9 @@ class Page(HTMLParser):
             self.open.tags += 1
             return
         label = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        e = Element(tag, self.open, tag not in ("body", *ARTICLE) and bool(label and NAMED.search(label)))
+        e = Element(tag, self.open)
+        e.named = tag not in ("body", *ARTICLE) and not (e.inside and tag in TEXTUAL) and names_no_article(label)
+        self.counts[tag] += 1
         e.before = len(self.holders)
         self.open.kids.append(e)
         self.open = e
@@ -145,7 +170,23 @@ def _article(page: Page) -> list[str | Element]:
         best = within[0] if within[0].tag == "article" else within[-1]
     while best.tag == "section" and best.parent:
         best = best.parent
-    return _without_site_links(best, min(e.density(links) for e in path), links) if best.tag in ("html", "body") else best.kids
+    if best.tag in ("html", "body"):
+        return _without_site_links(best, min(e.density(links) for e in path), links)
+    return best.kids if within else _title_before(best)
+
+
+def _title_before(text: Element) -> list[str | Element]:
+    """The text's element, from the nearest heading on that stands before it or before an element around it."""
+    found, e = [text], text
+    while e.parent:
+        before = e.parent.kids[:e.parent.kids.index(e)]
+        heading = next((i for i in range(len(before) - 1, -1, -1) if isinstance(before[i], Element) and before[i].tag in HEADINGS), None)
+        if heading is not None:
+            return before[heading:] + found
+        if any(k.strip() if isinstance(k, str) else k.chars for k in before):
+            break  # something else stands between
+        e = e.parent
+    return found
 
 
 def _without_site_links(body: Element, threshold: float, links: float) -> list[str | Element]:

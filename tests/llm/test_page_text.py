@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import time
+
 import pytest
 
 from posrecon.llm.page_text import extract_text, main_text
@@ -41,6 +43,25 @@ def test_lists_of_links_around_an_article_without_an_element_go():
     assert main_text("<body><b>one</b> <i>two</i></body>") == "one two"
 
 
+def test_names_of_article_parts_say_nothing():
+    parts = "<div class='share-price'><p>12 euros a share.</p></div><div class=related-work><p>Others wrote too.</p></div><p class=notice>Mind this.</p>"
+    dropped = "<div class='ad slot'><p>Buy.</p></div><ul id=share-buttons><li>Tell it</li></ul><div class='cookie-notice'>Cookies.</div>"
+    assert main_text(f"<article>{BODY}{parts}{dropped}</article>") == f"{TEXT}\n12 euros a share.\nOthers wrote too.\nMind this."
+
+
+def test_title_beside_the_text_stays():
+    text = "<p>One and two and three.</p><p>And four and five.</p>"
+    for page in ("<div id=content><h1>Title</h1><div class=text>{}</div></div>", "<h1>Title</h1><div><div>{}</div></div>",
+                 "<p>Some slogan</p><div><h1>Title</h1> <div>{}</div></div>"):
+        assert main_text(f"<body>{page.format(text)}</body>") == "Title\nOne and two and three.\nAnd four and five."
+
+
+def test_time_does_not_grow_with_the_square_of_open_tags():
+    began = time.process_time()
+    assert main_text("<div><span>" * 100_000 + "deep" + "</b></p>" * 100_000) == "deep"
+    assert time.process_time() - began < 30
+
+
 def test_comments_inside_the_article_go():
     assert main_text(f"<article>{BODY}<div class='comment-list'><p>Nice.</p></div></article>") == TEXT
 
