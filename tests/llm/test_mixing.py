@@ -38,3 +38,25 @@ def test_whole_cells_and_odd_rows(spark):
     assert mixture(odd.limit(0)).count() == 0 and sample_mixture(odd.limit(0)).count() == 0
     taken = sample_mixture(corpus(spark))
     assert taken.columns == ["doc_id", "text", "lang", "source", "n_chars"] and 1000 < taken.count() < 2000
+    assert taken.exceptAll(corpus(spark)).count() == 0
+    same = mixture(corpus(spark)).where("taken").select("doc_id").exceptAll(taken.select("doc_id"))
+    assert same.count() == 0
+
+
+def shares(rows, name):
+    out = Counter()
+    for r in rows:
+        out[r[name]] += r["tokens"] * r["chance"]
+    return {k: v / out.total() for k, v in out.items()}
+
+
+def test_wanted_shares(spark):
+    rows = mixture(corpus(spark), fraction=0.05, targets={"source": {"big": 0.2, "nobody": 0.5}, "lang": {"fr": 0.6, "": 0.1}}).collect()
+    assert abs(shares(rows, "source")["big"] - 0.2) < 1e-4 and abs(shares(rows, "lang")["fr"] - 0.6) < 1e-4
+    assert abs(shares(rows, "lang")[""] - 0.1) < 1e-4 and max(r["off_target"] for r in rows) < 1e-5
+
+
+def test_conflicting_targets_are_told(spark, caplog):
+    docs = corpus(spark).withColumn("lang", F.when(F.col("source") == "big", "fr").otherwise("en"))
+    rows = mixture(docs, fraction=0.05, targets={"source": {"big": 0.5}, "lang": {"fr": 0.2}}).collect()
+    assert min(r["off_target"] for r in rows) > 0.3 and "conflict" in caplog.text
