@@ -62,7 +62,8 @@ class Block:
             if n > 1:  # before the first word of a text stands the end of another
                 gram = np.roll(gram, 1) * _FACTOR ^ word
                 gram = (gram ^ (gram >> _SHIFT)) * _FACTOR
-            keys, first, at = np.unique(gram, return_index=True, return_inverse=True)
+            # Texts come in any order, so n-grams that reach into another text must not tell blocks apart.
+            keys, first, at = np.unique(np.where(self.whole(n), gram, 0), return_index=True, return_inverse=True)
             self.keys.append(keys)
             self.first.append(first)
             self.at.append(at.astype(np.int32))

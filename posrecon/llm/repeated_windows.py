@@ -85,6 +85,10 @@ class Block:
             lanes.append((window ^ (window >> _SHIFT)) * _FACTORS[lane])
         docs_of = np.repeat(docs.column("doc_id").fill_null(0).to_numpy().astype(np.int64), self.lengths)[self.starts]
         order = np.argsort(lanes[0])
+        # Where two windows share half of their key, the rest decides, so that a block is the same in each pass.
+        same = lanes[0][order][1:] == lanes[0][order][:-1]
+        if (same & (lanes[1][order][1:] != lanes[1][order][:-1])).any():
+            order = np.lexsort(lanes[::-1])
         key, tail, doc = lanes[0][order], (lanes[1][order] >> _SHIFT).astype(np.uint32), docs_of[order]
         first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (tail[1:] != tail[:-1])])[:len(key)])
         self.keys, self.tails = key[first], tail[first]

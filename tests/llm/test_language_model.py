@@ -3,10 +3,11 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from posrecon.llm.language_model import score_texts
+from posrecon.llm.language_model import Block, score_texts
 from tests.llm.corpus import frame, words
 
 COMMON = words(12, 1)
@@ -63,3 +64,8 @@ def test_nothing_learned_and_no_rows(spark):
 def test_repeated_rows_each_get_a_score(spark):
     rows = score_texts(frame(spark, ["a b"] * 3, ids=[4, 4, 4]), F.lit(True)).collect()
     assert len(rows) == 3 and len({r["score"] for r in rows}) == 1
+
+
+def test_a_block_does_not_depend_on_the_order_of_its_texts():
+    there, back = (Block(pa.chunked_array([pa.array([t.encode() for t in texts if t])]), 4) for texts in (TEXTS, TEXTS[::-1]))
+    assert all((a == b).all() for a, b in zip(there.keys, back.keys))
