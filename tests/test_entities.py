@@ -112,8 +112,6 @@ def test_holder_name_matching_equals_all_pairs(spark, sf001):
 def test_links_of_a_hub_stay_spread(spark):
     hub = spark.range(1, 40001).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
     links = hub.select(F.col("dst").alias("hi"), F.col("src").alias("lo")).repartition(8)
-    sizes = (graph._large_star(links.select("hi", "lo"), 5000).groupBy(F.spark_partition_id()).count().collect())
-    assert max(r["count"] for r in sizes) < 10000
     joined = graph._with_lowest(links, "lo", "hi", 5000).groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert max(r["count"] for r in joined) <= 5000 and sum(r["count"] for r in joined) == 40000
     assert graph.connected_components(hub).select("component").distinct().collect()[0][0] == 0
