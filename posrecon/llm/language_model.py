@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,22 +56,36 @@ class Block:
         hashes = [np.fromiter(map(known.__getitem__, [*(t.as_py() or b"").lower().split(), END]), np.uint64) for t in texts]
         self.lengths = np.fromiter(map(len, hashes), np.int64, len(hashes))
         self.starts = np.cumsum(self.lengths) - self.lengths
-        gram = word = np.concatenate(hashes)
+        word = np.concatenate(hashes)
         del hashes, known
-        self.keys, self.first, self.at = [], [], []
+        self.place = (np.arange(len(word)) - np.repeat(self.starts, self.lengths)).astype(np.int32)
+        self.keys, self.at, gram = [], [], word.copy()
         for n in range(1, order + 1):
             if n > 1:  # before the first word of a text stands the end of another
-                gram = np.roll(gram, 1) * _FACTOR ^ word
-                gram = (gram ^ (gram >> _SHIFT)) * _FACTOR
+                gram = np.roll(gram, 1)
+                gram *= _FACTOR
+                gram ^= word
+                gram ^= gram >> _SHIFT
+                gram *= _FACTOR
             # Texts come in any order, so n-grams that reach into another text must not tell blocks apart.
-            keys, first, at = np.unique(np.where(self.whole(n), gram, 0), return_index=True, return_inverse=True)
+            keys, at = _distinct(np.where(self.whole(n), gram, 0))
             self.keys.append(keys)
-            self.first.append(first)
-            self.at.append(at.astype(np.int32))
+            self.at.append(at)
 
     def whole(self, n: int) -> np.ndarray:
         """Where an n-gram ends that does not reach into another text, but for its end."""
-        return np.arange(self.lengths.sum()) - np.repeat(self.starts, self.lengths) >= n - 2
+        return self.place >= n - 2
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in rising order, and which of them stands at every place.  Needs less memory than ``np.unique``."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    at = np.empty(len(values), np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], at
 
 
 def _counting(order: int, shards: int):
@@ -127,28 +142,34 @@ class Automaton:
     """
 
     def __init__(self, block: Block, counts: list[np.ndarray], totals: np.ndarray):
-        self.block, self.counts = block, counts
+        self.block, self.known = block, [c > 0 for c in counts]
         size, kinds, once, twice = totals[0]
         discount = min(once / (once + 2 * twice), 0.999) if once else 0.5
-        self.arcs = [np.log10(np.where(counts[0] > 0, counts[0] - discount, discount * kinds) / size)]
+        self.arcs = [np.log10(np.where(self.known[0], counts[0] - discount, discount * kinds) / size)]
         self.failures = []
         for n in range(1, len(counts)):
             growth = np.log(max(totals[n][1], 2)) / np.log(max(totals[n][0], 3))
-            history = np.maximum(counts[n - 1], 1)  # one never seen is no state
-            follow = np.power(history, growth)
-            self.failures.append(np.log10(follow / (history + follow)))
-            end = block.first[n]
-            state, shorter = block.at[n - 1][end - 1], block.at[n - 1][end]
-            self.arcs.append(np.log10((counts[n] + follow[state] * 10 ** self.arcs[n - 1][shorter]) / (history + follow)[state]))
+            weight = np.maximum(counts[n - 1], 1).astype(float)  # a history never seen is no state
+            follow = np.power(weight, growth)
+            weight += follow
+            self.failures.append(np.log10(follow / weight))
+            end = np.empty(len(counts[n]), np.int32)  # any place where the n-gram ends
+            end[block.at[n]] = np.arange(len(block.at[n]), dtype=np.int32)
+            state = block.at[n - 1][end - 1]
+            arc = 10 ** self.arcs[n - 1][block.at[n - 1][end]]
+            arc *= follow[state]
+            arc += counts[n]
+            arc /= weight[state]
+            self.arcs.append(np.log10(arc, out=arc))
 
     def scores(self) -> np.ndarray:
         """log10 probability of every text, reading all of them from left to right."""
-        block, deepest = self.block, len(self.counts) - 1
+        block, deepest = self.block, len(self.known) - 1
         longest = np.argsort(-block.lengths, kind="stable")
         starts, lengths = block.starts[longest], -block.lengths[longest]
         total = np.zeros(len(starts))
         # A state is a number of words before the place.  Every text starts after the end of another.
-        state = np.minimum(self.counts[0][block.at[0][starts - 1]] > 0, deepest).astype(np.int64)
+        state = np.minimum(self.known[0][block.at[0][starts - 1]], deepest).astype(np.int64)
         for step in range(-lengths[0] if len(lengths) else 0):
             reading = np.searchsorted(lengths, -step)
             at, now = starts[:reading] + step, state[:reading].copy()
@@ -157,7 +178,7 @@ class Automaton:
                 here = np.flatnonzero(now == n)
                 if len(here):
                     gram = block.at[n][at[here]]
-                    known = self.counts[n][gram] > 0
+                    known = self.known[n][gram]
                     go, fail = here[known], here[~known]
                     total[go] += self.arcs[n][gram[known]]
                     after[go], now[go] = min(n + 1, deepest), -1
@@ -166,7 +187,7 @@ class Automaton:
             here = np.flatnonzero(now == 0)
             word = block.at[0][at[here]]
             total[here] += self.arcs[0][word]
-            after[here] = np.minimum(self.counts[0][word] > 0, deepest)
+            after[here] = np.minimum(self.known[0][word], deepest)
             state[:reading] = after
         out = np.empty(len(total))
         out[longest] = total
@@ -175,18 +196,20 @@ class Automaton:
 
 def _scoring(order: int):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = sorted(zip(*(answers.column(c).to_pylist() for c in ("grams", "shard", "counts", "totals"))))
         block = Block(docs.column("text"), order)
-        counts = [np.concatenate([from_planes(c, np.int64) for n, _, c, _ in rows if n == k]) for k in range(1, order + 1)]
-        totals = np.array([np.sum([t for n, _, _, t in rows if n == k], 0) for k in range(1, order + 1)])
-        seen = counts[0][block.at[0]]
+        block.keys.clear()
+        counts, totals = [], []
+        for n in range(1, order + 1):
+            of_n = answers.filter(pa.compute.equal(answers.column("grams"), n)).sort_by("shard")
+            counts.append(np.concatenate([from_planes(c.as_py(), np.int64) for c in of_n.column("counts")]))
+            totals.append(np.sum(of_n.column("totals").to_pylist(), 0))
         size, kinds = totals[0][:2]
-        add = lambda x: np.add.reduceat(x, block.starts)
+        each = lambda of_word: np.add.reduceat(of_word[block.at[0]], block.starts)
         return pa.table({
             "doc_id": docs.column("doc_id"), "held_out": pa.array(~docs.column("learn").to_numpy()),
-            "n_tokens": block.lengths, "n_known": add((seen > 0).astype(np.int64)),
+            "n_tokens": block.lengths, "n_known": each((counts[0] > 0).astype(np.int64)),
             "train_tokens": np.full(len(block.starts), int(size)),
-            "base_score": add(np.log10((seen + 1) / (size + kinds + 1))),
+            "base_score": each(np.log10((counts[0] + 1) / (size + kinds + 1))),
             "score": Automaton(block, counts, totals).scores() if size else np.zeros(len(block.starts))})
 
     return score
