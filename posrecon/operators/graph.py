@@ -8,8 +8,8 @@ number of links never grows, and trees flatten into stars in a number of
 rounds that grows with the logarithm of the longest chain.
 
 The smallest neighbour comes from a partial aggregation.  Telling it to all links
-of a node is a join, in which a node with very many links would fill one task; such
-hubs are fewer than there are partitions, so they are broadcast and their links stay where they are.  Links are checkpointed each round to
+of a node is a join on the node, so the links of one with very many fill one task
+unless adaptive execution splits it.  Links are checkpointed each round to
 the shared checkpoint folder, which cuts the lineage.  Only two numbers per
 round reach the driver.
 """
@@ -22,29 +22,19 @@ from pyspark.sql import functions as F
 from posrecon.session import ensure_checkpoint_dir
 
 
-# Links that a node may have in any case without being treated as a hub.
-LEAST_HUB = 100
-
-
-def _with_lowest(links: DataFrame, node: str, other: str, hub: int) -> DataFrame:
-    """``links`` with ``m``, the smallest ``other`` of each ``node``; nodes with more than ``hub`` links are hubs."""
-    lowest = links.groupBy(node).agg(F.min(other).alias("m"), F.count("*").alias("_n"))
-    hubs = F.broadcast(lowest.where(F.col("_n") > hub).drop("_n"))
-    rest = links.join(hubs, node, "left_anti").join(lowest.where(F.col("_n") <= hub).drop("_n"), node)
-    return links.join(hubs, node).unionByName(rest)
-
-
-def _large_star(links: DataFrame, hub: int) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     around = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    return (_with_lowest(around, "u", "v", hub).where(F.col("v") > F.col("u"))
+    lowest = around.groupBy("u").agg(F.min("v").alias("m"))
+    return (around.where(F.col("v") > F.col("u")).join(lowest, "u")
             .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct())
 
 
-def _small_star(links: DataFrame, hub: int) -> DataFrame:
-    known = _with_lowest(links, "hi", "lo", hub)
-    others = known.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    return others.unionByName(known.select("hi", F.col("m").alias("lo"))).distinct()
+def _small_star(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    others = (links.join(lowest, "hi").where(F.col("lo") != F.col("m"))
+              .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return others.unionByName(lowest.select("hi", F.col("m").alias("lo"))).distinct()
 
 
 def components_with_rounds(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -53,11 +43,9 @@ def components_with_rounds(edges: DataFrame) -> tuple[DataFrame, int]:
     known = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).checkpoint()
     links = (known.where(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
-    # A hub has more links than a partition has on average, and every link has two ends: at most two hubs a partition.
-    hub = max(links.count() // int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), LEAST_HUB)
     state, rounds = None, 0
     while True:
-        links = _small_star(_large_star(links, hub), hub).checkpoint()
+        links = _small_star(_large_star(links)).checkpoint()
         rounds += 1
         now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first()
         if now == state:

@@ -5,7 +5,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from posrecon.operators import graph
 from posrecon.operators.graph import components_with_rounds, connected_components
 from posrecon.plans import entities
 from tests.helpers import bag
@@ -107,11 +106,3 @@ def test_holder_name_matching_equals_all_pairs(spark, sf001):
     got = {(r["holder_name"], r["client_id"], r["client_name"], round(r["similarity"], 9), r["match_rank"])
            for r in entities.holder_name_matching(spark, sf001).collect()}
     assert want and got == want
-
-
-def test_links_of_a_hub_stay_spread(spark):
-    hub = spark.range(1, 40001).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
-    links = hub.select(F.col("dst").alias("hi"), F.col("src").alias("lo")).repartition(8)
-    joined = graph._with_lowest(links, "lo", "hi", 5000).groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert max(r["count"] for r in joined) <= 5000 and sum(r["count"] for r in joined) == 40000
-    assert graph.connected_components(hub).select("component").distinct().collect()[0][0] == 0
