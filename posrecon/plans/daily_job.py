@@ -109,13 +109,13 @@ def report_store(spark: SparkSession, data_dir: str, rules: Rules, root: str | N
 
 
 def run_reconciliation(spark: SparkSession, tables: Tables, store: ReportStore, dates: list[date],
-                       run_date: date | None, rules: Rules) -> DataFrame:
+                       run_date: date | None, rules: Rules, published_on: date | None = None) -> DataFrame:
     """Reconcile ``dates`` in one pass and commit their reports; returns the commit records."""
     scope = Scope(tuple(dates), run_date)
     inp = ReconInputs(tables, scope, rules, persist="checkpoint", parsed=ingest_feeds(store, tables, dates, rules)).prepare()
     try:
         run_dates = {d: run_date or next_business_date(d) for d in dates}
-        return store.write_run(build_reports(inp), dates, run_dates)
+        return store.write_run(build_reports(inp), dates, run_dates, published_on)
     finally:
         inp.release()
 

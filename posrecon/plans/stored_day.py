@@ -8,6 +8,7 @@ reports read nothing else, so later changes in the books cannot alter them.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,15 +70,20 @@ def stored_inputs(spark: SparkSession, root: str, as_of: date, rules: Rules = DE
     return ReconInputs(tables, Scope.day(as_of, as_of), rules, persist="checkpoint", parsed=parsed).prepare()
 
 
+def all_rows(built: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all given reports in common columns, with the report's name."""
+    out = []
+    for name, rows in built.items():
+        rows = rows.withColumnRenamed("quantity", "custodian_qty")
+        own = [(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in COLUMNS.items()]
+        out.append(rows.select(F.lit(name).alias("report"), *own))
+    return reduce(DataFrame.unionByName, out)
+
+
 def stored_reports(spark: SparkSession, root: str, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All rows of the five reports of a stored date, in common columns."""
-    inputs, out = stored_inputs(spark, root, as_of, rules), None
-    for name, build in reports.REPORTS.items():
-        rows = build(inputs).withColumnRenamed("quantity", "custodian_qty")
-        own = [(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in COLUMNS.items()]
-        rows = rows.select(F.lit(name).alias("report"), *own)
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    inputs = stored_inputs(spark, root, as_of, rules)
+    return all_rows({name: build(inputs) for name, build in reports.REPORTS.items()})
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,

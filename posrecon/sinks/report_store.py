@@ -33,6 +33,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_date", T.DateType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("schema_json", T.StringType()),
+    T.StructField("published_on", T.DateType()),
 ])
 
 
@@ -60,11 +61,20 @@ class ReportStore:
         return (c.join(latest, "as_of")
                 .where(F.col("run_id") == F.col("_run")).drop("_run"))
 
-    def write_run(self, reports: dict[str, DataFrame], dates: list[_dt.date], run_dates: dict) -> DataFrame:
+    def known_on(self, as_of: _dt.date, day: _dt.date) -> str | None:
+        """The run whose reports of ``as_of`` were the published ones at the end of ``day``; None before the first."""
+        published = F.coalesce("published_on", F.to_date("committed_at"))
+        run = (self.commits().where((F.col("as_of") == F.lit(as_of)) & (published <= F.lit(day)))
+               .agg(F.max_by("run_id", F.struct(published, "committed_at", "run_id")).alias("run_id")))
+        return run.first()["run_id"]
+
+    def write_run(self, reports: dict[str, DataFrame], dates: list[_dt.date], run_dates: dict,
+                  published_on: _dt.date | None = None) -> DataFrame:
         """Write the reports of ``dates`` in one new run, then commit every (date, report).
 
         Each report must carry an ``as_of`` column.  Row counts come from the
         written files, so they count exactly what readers will see.
+        ``published_on`` is the business date of the publication (default: today in UTC).
         """
         run_id = new_run_id()
         counts: dict[tuple, int] = {}
@@ -82,7 +92,8 @@ class ReportStore:
                 for d, name, n in part:
                     counts[(d, name)] = n
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(d, name, int(counts.get((d, name), 0)), run_id, run_dates[d], now, reports[name].schema.json())
+        rows = [(d, name, int(counts.get((d, name), 0)), run_id, run_dates[d], now, reports[name].schema.json(),
+                 published_on or now.date())
                 for d in dates for name in reports]
         structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, COMMIT_SCHEMA.fields)])
                    for r in rows]
