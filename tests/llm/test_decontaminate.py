@@ -1,9 +1,10 @@
 """Benchmark overlaps against a search for every window in every text."""
 
+import hashlib
 import random
 import re
 
-from posrecon.llm.decontaminate import find_overlaps, remove_overlaps
+from posrecon.llm.decontaminate import benchmark_overlaps, find_overlaps, remove_overlaps
 from tests.llm.corpus import frame, words
 
 PLAIN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -58,3 +59,22 @@ def test_items_without_an_id_are_found_and_cut(spark):
     found = find_overlaps(docs, bench).first()
     assert [tuple(s) for s in found["hits"]] == [(30, 50)] and found["items"] == []
     assert remove_overlaps(docs, bench).first()["text"].split() == own
+
+
+def test_report_equals_a_plain_scan(spark, workdir):
+    pick, vocabulary = random.Random(11), words(30, 4)
+    some = lambda n: " ".join(pick.choices(vocabulary, k=n))
+    items = [("b", some(14)), ("a", some(25)), ("10", "Só três palavras"), ("9", vocabulary[0]), ("empty", ""), ("none", None), ("long", some(10))]
+    texts = [None, "", " ... ", "SÓ TRÊS; palavras!"]
+    for _ in range(60):
+        _, text = pick.choice(items[:2])
+        start = pick.randint(0, 10)
+        texts.append(f"{some(pick.randint(0, 8))}, {' '.join(text.upper().split()[start:start + pick.randint(5, 15)])}. {some(pick.randint(0, 8))}")
+    frame(spark, texts).write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    want = {}
+    for i, text in enumerate(texts):
+        n_words, hit, found = plain_overlaps(text, items, 10)
+        want[i] = (i, n_words, len(hit), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(hit))
+    got = {r["doc_id"]: tuple(r)[:6] for r in benchmark_overlaps(spark, workdir).collect()}
+    assert got == want and any(w[3] > 1 for w in want.values())
