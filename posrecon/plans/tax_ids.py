@@ -52,7 +52,8 @@ def one_error_apart(unknown: DataFrame, known: DataFrame) -> DataFrame:
         F.transform(_places(k), lambda p: _key("at", _without(k, p), p)))).alias("key"))
     # Leaving out the same digit of equal ids, or swapping the last digit with nothing, is no error.
     error = (F.col("error") == "equal") | (F.col("unknown") != F.col("known"))
-    return asked.join(index, "key").where(error).select("unknown", "known", "error").distinct()
+    # Spelled out, an id takes many times the room that Spark expects, so neither side may be broadcast.
+    return asked.join(index.hint("merge"), "key").where(error).select("unknown", "known", "error").distinct()
 
 
 def tax_id_corrections(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

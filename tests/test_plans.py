@@ -1,8 +1,9 @@
 """Plans stay inside the JVM and never form cartesian products."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from posrecon.plans import analytics, daily, history
+from posrecon.plans import analytics, daily, history, tax_ids
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -26,3 +27,13 @@ def test_scan_pushes_date_filter(spark, sf0001):
 def test_holder_dimension_builds_its_inputs_before(spark, sf0001):
     plan = daily.holder_dimension(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "line_no" not in plan and "security_id" not in plan
+
+
+def final_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spelled_out_tax_ids_are_not_broadcast(spark):
+    ids = spark.range(50).select(F.col("id").cast("string").alias("unknown"))
+    pairs = tax_ids.one_error_apart(ids, ids.withColumnRenamed("unknown", "known"))
+    assert "Broadcast" not in final_plan(pairs)
