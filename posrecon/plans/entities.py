@@ -61,30 +61,34 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float = 0.5) ->
     """Pairs (left_id, right_id, similarity) with token-set Jaccard similarity >= ``threshold``.
 
     Exact set-similarity join by prefix filtering: tokens are ordered rarest
-    first, and each side indexes only the first ``n - ceil(t * n) + 1`` of its
-    ``n`` tokens.  Two sets with Jaccard >= t always share a token in these
-    prefixes, so joining on prefix tokens finds every such pair without
-    comparing all pairs, and without any cap on candidates.
+    first.  Two sets with Jaccard >= t that share two tokens or more hold their
+    two rarest common ones among the first ``n - ceil(t * n) + 2`` of their
+    ``n`` tokens, so the sides meet on pairs of these.  Only sets of at most
+    ``1 / t`` tokens can be similar by a single common one and meet on it too.
+
+    The keys carry the tokens, and a pair counts only where it meets on its
+    rarest common tokens.  So it is compared and counted once within the join,
+    and candidates are never moved.
     """
     sides = (left.select(F.lit("l").alias("_side"), F.col("id"), name_tokens("name").alias("tokens"))
              .unionByName(right.select(F.lit("r").alias("_side"), F.col("id"), name_tokens("name").alias("tokens")))
              .where(F.size("tokens") > 0))
     freq = sides.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
-    sized = sides.select("_side", "id", F.size("tokens").alias("n"), F.explode("tokens").alias("token")).join(freq, "token")
-    w = Window.partitionBy("_side", "id").orderBy("_df", "token")
-    prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1
-    prefixes = sized.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= prefix_len)
-    lp = prefixes.where(F.col("_side") == "l").select(F.col("id").alias("left_id"), "token", F.col("n").alias("_ln"))
-    rp = prefixes.where(F.col("_side") == "r").select(F.col("id").alias("right_id"), "token", F.col("n").alias("_rn"))
+    ordered = (sides.withColumn("token", F.explode("tokens")).join(freq, "token").groupBy("_side", "id", "tokens")
+               .agg(F.array_sort(F.collect_set(F.struct("_df", "token")))["token"].alias("_rarest_first"))
+               .select("_side", "id", F.col("_rarest_first").alias("tokens"), F.size("tokens").alias("n")))
+    first = F.slice("tokens", F.lit(1), (F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - 1e-9) + 2).cast("int"))
+    twos = F.flatten(F.transform(first, lambda a, i: F.transform(F.slice(first, i + 2, F.col("n")), lambda b: F.array(a, b))))
+    ones = F.when(F.lit(threshold) * F.col("n") <= 1, F.transform("tokens", lambda a: F.array(a))).otherwise(F.array())
+    keys = ordered.select("_side", "id", "tokens", "n", F.explode(F.concat(ones, twos)).alias("key"))
+    lk = keys.where(F.col("_side") == "l").select("key", F.col("id").alias("left_id"), F.col("tokens").alias("_lt"), F.col("n").alias("_ln"))
+    rk = keys.where(F.col("_side") == "r").select("key", F.col("id").alias("right_id"), F.col("tokens").alias("_rt"), F.col("n").alias("_rn"))
     # Sets whose sizes differ too much cannot be similar enough, whatever they share.
     fits = F.least("_ln", "_rn") >= F.lit(threshold) * F.greatest("_ln", "_rn")
-    cand = lp.join(rp, "token").where(fits).select("left_id", "right_id").distinct()
-    cand = (cand.join(sides.where(F.col("_side") == "l").select(F.col("id").alias("left_id"), F.col("tokens").alias("_lt")), "left_id")
-            .join(sides.where(F.col("_side") == "r").select(F.col("id").alias("right_id"), F.col("tokens").alias("_rt")), "right_id"))
-    inter = F.size(F.array_intersect("_lt", "_rt"))
-    union = F.size(F.array_union("_lt", "_rt"))
-    sim = inter / union
-    return cand.select("left_id", "right_id", sim.alias("similarity")).where(F.col("similarity") >= threshold)
+    common = F.array_intersect("_lt", "_rt")
+    sim = F.size(common) / (F.col("_ln") + F.col("_rn") - F.size(common))
+    return (lk.join(rk, "key").where(fits & (F.slice(common, 1, 2) == F.col("key")) & (sim >= threshold))
+            .select("left_id", "right_id", sim.alias("similarity")))
 
 
 def holder_name_matching(spark: SparkSession, data_dir: str, threshold: float = 0.5,

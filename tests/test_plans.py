@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from posrecon.plans import analytics, daily, history, tax_ids
+from posrecon.plans import analytics, daily, entities, history, tax_ids
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -37,3 +37,10 @@ def test_spelled_out_tax_ids_are_not_broadcast(spark):
     ids = spark.range(50).select(F.col("id").cast("string").alias("unknown"))
     pairs = tax_ids.one_error_apart(ids, ids.withColumnRenamed("unknown", "known"))
     assert "Broadcast" not in final_plan(pairs)
+
+
+def test_candidates_of_similar_names_are_not_moved(spark):
+    """No sum, sort or exchange stands above the join in which names meet."""
+    names = spark.range(50).select(F.col("id").cast("string").alias("id"), F.concat(F.lit("A B "), F.col("id")).alias("name"))
+    top = entities.similar_names(names, names)._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
+    assert "Aggregate" not in top and "Join" not in top
