@@ -53,7 +53,8 @@ def delivered_files(tables: Tables, dates: list[date], rules: Rules) -> DataFram
               "holder": tables.feeds.holder_lines}
     parts = []
     for label, kind, prefix in required_feeds(rules):
-        files = feeds.feed_files(source[kind.name], kind, dates, [prefix]).select("as_of", "file_name").distinct()
+        names = source[kind.name].select("file_name").distinct()
+        files = feeds.feed_files(names, kind, dates, [prefix])
         parts.append(files.select(F.lit(label).alias("feed"), "as_of", "file_name"))
     out = parts[0]
     for p in parts[1:]:

@@ -1,9 +1,17 @@
 """Plans stay inside the JVM and never form cartesian products."""
 
 import pytest
+
 from pyspark.sql import functions as F
 
-from posrecon.plans import analytics, daily, entities, history, tax_ids
+from posrecon.operators import ledger
+from posrecon.plans import analytics, daily, entities, history, persistence, tax_ids
+from posrecon.plans.inputs import ReconInputs
+from posrecon.plans.reports import REPORTS
+from posrecon.rules import DEFAULT_AS_OF
+from posrecon.scope import Scope
+from posrecon.sources import feeds
+from posrecon.sources.tables import FeedTables, Tables
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -44,3 +52,12 @@ def test_candidates_of_similar_names_are_not_moved(spark):
     names = spark.range(50).select(F.col("id").cast("string").alias("id"), F.concat(F.lit("A B "), F.col("id")).alias("name"))
     top = entities.similar_names(names, names)._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
     assert "Aggregate" not in top and "Join" not in top
+
+
+def test_holder_lines_are_not_moved_to_their_files(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = final_plan(feeds.holder_body(FeedTables.from_parquet(spark, sf0001).holder_lines))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
