@@ -54,14 +54,17 @@ def break_history(spark: SparkSession, data_dir: str, first: date = DEFAULT_FIRS
 
     A rerun over some dates rewrites those dates only.
     """
+    return history_and_inputs(spark, data_dir, first, last, rules, out_dir)[0]
+
+
+def history_and_inputs(spark: SparkSession, data_dir: str, first: date, last: date, rules: Rules,
+                       out_dir: str | None = None) -> tuple[DataFrame, ReconInputs]:
+    """The break history with the inputs it was built from, for queries that look into the ledger as well."""
     inp = span_inputs(spark, data_dir, first, last, rules, persist="checkpoint").prepare()
     store = DatedTables(spark, out_dir or job_dir(spark, "break_history", data_dir, rules))
     dates = business_days(first, last)
-    try:
-        store.publish({"breaks": holder_breaks(inp)}, dates)
-    finally:
-        inp.release()
-    return store.read("breaks", HISTORY_SCHEMA).where(F.col("as_of").isin(dates))
+    store.publish({"breaks": holder_breaks(inp)}, dates)
+    return store.read("breaks", HISTORY_SCHEMA).where(F.col("as_of").isin(dates)), inp
 
 
 def _day_index(dates: list[date]):
@@ -69,9 +72,9 @@ def _day_index(dates: list[date]):
 
 
 def _pair_breaks(history: DataFrame) -> DataFrame:
-    """One row per (report, tax id, instrument, as_of): client ids ignored, diff is per pair."""
+    """One row per (report, tax id, instrument, as_of): client ids ignored, quantities are per pair."""
     return (history.groupBy("report", "tax_id", "instrument", "as_of")
-            .agg(F.min("diff").alias("diff")))
+            .agg(F.min("diff").alias("diff"), F.min("ledger_qty").alias("ledger_qty")))
 
 
 def break_aging(spark: SparkSession, data_dir: str, first: date = DEFAULT_FIRST_AS_OF,
@@ -99,19 +102,17 @@ def settlement_lag_breaks(spark: SparkSession, data_dir: str, first: date = DEFA
     """Managed breaks lasting one day that coincide with a ledger quantity change."""
     dates = business_days(first, last)
     inner = dates[1:-1]
-    hist = break_history(spark, data_dir, first, last, rules)
+    hist, inp = history_and_inputs(spark, data_dir, first, last, rules)
     b = _pair_breaks(hist.where(F.col("report") == "managed")).drop("report")
     nxt = b.select("tax_id", "instrument", F.col("as_of").alias("_next"))
     once = (b.where(F.col("as_of").isin(inner))
             .withColumn("_next", next_business_day("as_of"))
             .join(nxt, ["tax_id", "instrument", "_next"], "left_anti"))
-    inp = span_inputs(spark, data_dir, first, last, rules, persist=False)
-    keys = ["as_of", "tax_id", "instrument"]
-    led = reconcile.totals(inp.ledger_positions, keys, out="_qty", dtype=SUM_QTY)
-    prev = led.select(F.col("as_of").alias("_prev"), "tax_id", "instrument", F.col("_qty").alias("_prev_qty"))
-    change = (F.coalesce("_qty", F.lit(0)) - F.coalesce("_prev_qty", F.lit(0))).cast(SUM_DIFF)
+    # A break holds the ledger's total of its own day; only that of the day before is looked up.
+    prev = reconcile.totals(inp.ledger_positions.withColumnRenamed("as_of", "_prev"), ["_prev", "tax_id", "instrument"],
+                            out="_prev_qty", dtype=SUM_QTY)
+    change = (F.coalesce("ledger_qty", F.lit(0)) - F.coalesce("_prev_qty", F.lit(0))).cast(SUM_DIFF)
     return (once.withColumn("_prev", previous_business_day("as_of"))
-            .join(led, keys, "left")
             .join(prev, ["_prev", "tax_id", "instrument"], "left")
             .withColumn("ledger_change", change)
             .where(F.col("ledger_change") != 0)

@@ -61,3 +61,8 @@ def test_holder_lines_are_not_moved_to_their_files(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_lots_are_not_moved_for_excluded_codes(spark, sf0001):
+    plan = daily.ledger_positions(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
