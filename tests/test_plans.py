@@ -66,3 +66,14 @@ def test_holder_lines_are_not_moved_to_their_files(spark, sf0001):
 def test_lots_are_not_moved_for_excluded_codes(spark, sf0001):
     plan = daily.ledger_positions(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" not in plan
+
+
+def test_reports_share_the_breaks_they_have_in_common(spark, sf0001, monkeypatch):
+    from posrecon.plans import reports
+    built = []
+    for name in ("fund_break_pairs", "managed_break_pairs"):
+        monkeypatch.setattr(reports, name, lambda inp, name=name, build=getattr(reports, name): built.append(name) or build(inp))
+    inp = ReconInputs(Tables.from_parquet(spark, sf0001), Scope.day(DEFAULT_AS_OF))
+    for report in REPORTS.values():
+        report(inp)
+    assert sorted(built) == ["fund_break_pairs", "managed_break_pairs"]
