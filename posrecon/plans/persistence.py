@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from posrecon.functions.scalar import business_days
 from posrecon.operators import reconcile
-from posrecon.plans.history import _day_index, break_history, span_inputs
+from posrecon.plans.history import _day_index, history_and_inputs
 from posrecon.rules import DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF, DEFAULT_RULES, Rules
 from posrecon.schemas import SUM_QTY
 from posrecon.session import ensure_checkpoint_dir
@@ -33,7 +33,7 @@ FEATURES = ["log_abs_diff", "positive", "one_sided", "relative_diff", "is_fund",
 
 def _new_breaks(spark: SparkSession, data_dir: str, first: date, last: date, horizon: int, rules: Rules) -> DataFrame:
     dates = business_days(first, last)
-    hist = break_history(spark, data_dir, first, last, rules)
+    hist, inp = history_and_inputs(spark, data_dir, first, last, rules)
     key = ["report", "tax_id", "instrument"]
     pairs = (hist.groupBy(*key, "as_of")
              .agg(F.min("diff").alias("diff"), F.min("custodian_qty").alias("custodian_qty"),
@@ -46,26 +46,23 @@ def _new_breaks(spark: SparkSession, data_dir: str, first: date, last: date, hor
     labelled = (new.join(later, [*key, "_i"], "left")
                 .withColumn("label", F.when(F.col("_i") + horizon <= len(dates),
                                             F.coalesce(F.col("_open_later"), F.lit(False)).cast("double"))))
-    inp = span_inputs(spark, data_dir, first, last, rules, persist=False)
-    led = reconcile.totals(inp.ledger_positions, ["as_of", "tax_id", "instrument"], out="_q", dtype=SUM_QTY)
-    led_i = led.withColumn("_i", _day_index(dates)).select("tax_id", "instrument", "_i", "_q")
-    prev = led_i.withColumn("_i", F.col("_i") + 1).withColumnRenamed("_q", "_q_prev")
-    changes = (led_i.join(prev, ["tax_id", "instrument", "_i"], "full")
-               .withColumn("ledger_changed", (F.coalesce("_q", F.lit(0)) != F.coalesce("_q_prev", F.lit(0))).cast("double"))
-               .select("tax_id", "instrument", "_i", "ledger_changed"))
+    # A break holds the ledger's total of its own day; only that of the day before is looked up.
+    before_qty = reconcile.totals(inp.ledger_positions.withColumn("_i", _day_index(dates) + 1), ["tax_id", "instrument", "_i"],
+                                  out="_q_prev", dtype=SUM_QTY)
+    changed = F.coalesce("ledger_qty", F.lit(0)) != F.coalesce("_q_prev", F.lit(0))
     per_inst = pairs.groupBy("instrument", "_i").agg(F.count(F.lit(1)).cast("double").alias("instrument_breaks"))
     per_holder = pairs.groupBy("tax_id", "_i").agg(F.count(F.lit(1)).cast("double").alias("holder_breaks"))
     ad = F.abs(F.col("diff").cast("double"))
     scale = F.greatest(F.abs(F.coalesce("custodian_qty", F.lit(0)).cast("double")),
                        F.abs(F.coalesce("ledger_qty", F.lit(0)).cast("double")))
-    return (labelled.join(changes, ["tax_id", "instrument", "_i"], "left")
+    return (labelled.join(before_qty, ["tax_id", "instrument", "_i"], "left")
             .join(per_inst, ["instrument", "_i"], "left").join(per_holder, ["tax_id", "_i"], "left")
             .select("as_of", *key, "diff", "label", "_i",
                     F.log1p(ad).alias("log_abs_diff"), (F.col("diff") > 0).cast("double").alias("positive"),
                     (F.col("custodian_qty").isNull() | F.col("ledger_qty").isNull()).cast("double").alias("one_sided"),
                     F.when(scale > 0, ad / scale).otherwise(F.lit(1.0)).alias("relative_diff"),
                     (F.col("report") == "fund").cast("double").alias("is_fund"),
-                    F.coalesce("ledger_changed", F.lit(0.0)).alias("ledger_changed"),
+                    changed.cast("double").alias("ledger_changed"),
                     F.coalesce("instrument_breaks", F.lit(0.0)).alias("instrument_breaks"),
                     F.coalesce("holder_breaks", F.lit(0.0)).alias("holder_breaks")))
 

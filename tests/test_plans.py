@@ -77,3 +77,12 @@ def test_reports_share_the_breaks_they_have_in_common(spark, sf0001, monkeypatch
     for report in REPORTS.values():
         report(inp)
     assert sorted(built) == ["fund_break_pairs", "managed_break_pairs"]
+
+
+def test_lag_and_persistence_read_the_ledger_once(spark, sf0001, monkeypatch):
+    built = []
+    positions = ledger.ledger_positions
+    monkeypatch.setattr(ledger, "ledger_positions", lambda *a: built.append(1) or positions(*a))
+    history.settlement_lag_breaks(spark, sf0001)
+    persistence.break_persistence_model(spark, sf0001)
+    assert len(built) == 2
