@@ -5,9 +5,8 @@ runs of ``S`` characters, by hash, is the first or the last of them.  Whether
 it is chosen depends on its own characters alone, so the same passage gives
 the same anchors in any document, wherever it stands.
 
-A fingerprint holds anchors of the whole text with their positions.  Which ones is
-decided by their hashes, so two texts keep the same anchors of a common passage.
-Their number grows with the text, about as its square root, and short texts keep most.
+A fingerprint holds every different anchor of the whole text with its first
+position, about one for six characters, so it is about as long as the text.
 
 Two fingerprints are compared by position: of the anchors that both hold, the
 longest series that stands in the same order in both texts counts.
@@ -17,15 +16,13 @@ from __future__ import annotations
 
 from base64 import b64decode, b64encode
 from bisect import bisect_left
+from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 K, S = 16, 5
-# Texts of up to four times this many different anchors keep all of them.
-FEW = 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 
@@ -65,35 +62,36 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     return at, (value >> np.uint64(32)).astype(np.uint32)
 
 
+@lru_cache(4)  # for rows that compare a text with their neighbours' texts
 def fingerprint_of(text: str | None) -> str:
-    """Chosen anchors of a text in the order of their first places, packed as text; '' for no text."""
+    """All different anchors of a text in the order of their first places, packed as text; '' for no text."""
     at, hashes = anchors(text or "")
     if not len(at):
         return ""
-    hashes, first = np.unique(hashes, return_index=True)
-    level = max((len(hashes) // FEW).bit_length() - 1, 0) // 2  # one in 2**level stays
-    stays = max(np.searchsorted(hashes, 1 << 32 - level), 1)
-    order = np.argsort(first[:stays])
-    gaps = np.diff(at[first[:stays][order]], prepend=0)
+    first = np.sort(np.unique(hashes, return_index=True)[1])
+    gaps = np.diff(at[first], prepend=0)
     width = next(w for w in (1, 2, 4, 8) if gaps.max() < 1 << 8 * w)
-    packed = bytes([level, width]) + hashes[:stays][order].astype("<u4").tobytes() + gaps.astype(f"<u{width}").tobytes()
+    packed = bytes([width]) + hashes[first].astype("<u4").tobytes() + gaps.astype(f"<u{width}").tobytes()
     return b64encode(packed).decode()
 
 
 def anchors_of(fingerprint: str) -> tuple[int, np.ndarray, np.ndarray]:
-    """Level, hashes and positions of a fingerprint's anchors, in the order of the text."""
+    """Number, hashes and positions of a fingerprint's anchors, in the order of the text."""
     if not fingerprint:
         return 0, np.empty(0, np.uint32), np.empty(0, np.int64)
-    level, width, *_ = packed = b64decode(fingerprint)
-    count = (len(packed) - 2) // (4 + width)
-    gaps = np.frombuffer(packed, f"<u{width}", count, 2 + 4 * count)
-    return level, np.frombuffer(packed, "<u4", count, 2), np.cumsum(gaps.astype(np.int64))
+    packed = b64decode(fingerprint)
+    width = packed[0]
+    count = (len(packed) - 1) // (4 + width)
+    gaps = np.frombuffer(packed, f"<u{width}", count, 1 + 4 * count)
+    return count, np.frombuffer(packed, "<u4", count, 1), np.cumsum(gaps.astype(np.int64))
 
 
-def in_order(positions: list[int]) -> int:
+def in_order(positions: np.ndarray) -> int:
     """Length of the longest rising series among ``positions``."""
+    if (positions[1:] > positions[:-1]).all():
+        return len(positions)
     ends: list[int] = []
-    for p in positions:
+    for p in positions.tolist():
         at = bisect_left(ends, p)
         ends[at:at + 1] = [p]
     return len(ends)
@@ -107,28 +105,21 @@ def likeness_of(one: str, other: str) -> float:
     """
     if one == other:
         return 1.0
-    (a, x, x_at), (b, y, y_at) = anchors_of(one), anchors_of(other)
-    top = 1 << 32 - max(a, b)
-    x, x_at, y, y_at = x[x < top], x_at[x < top], y[y < top], y_at[y < top]
+    (n, x, x_at), (m, y, y_at) = anchors_of(one), anchors_of(other)
     _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    return 2 * in_order(y_at[j[np.argsort(x_at[i])]].tolist()) / max(len(x) + len(y), 1)
+    return 2 * in_order(y_at[j[np.argsort(i)]]) / max(n + m, 1)
 
 
-def _fingerprints(texts: pa.Array) -> pa.Array:
-    # One text at a time becomes a Python string, since a batch may hold many long ones.
-    return pa.array((fingerprint_of(t.as_py()) for t in texts), pa.string(), size=len(texts))
-
-
-def _likenesses(one: pa.Array, other: pa.Array) -> pa.Array:
-    return pa.array([None if a is None or b is None else likeness_of(a, b)
-                     for a, b in zip(one.to_pylist(), other.to_pylist())], pa.float64())
+def _likeness(one: str | None, other: str | None) -> float | None:
+    return None if one is None or other is None else likeness_of(one, other)
 
 
+# Texts go to Python a hundred at a time; Arrow would gather up to 64 MB of them, and as much again of fingerprints.
 def fingerprint(text: Column | str) -> Column:
     """Fingerprint of each whole text; '' for a null or empty one."""
-    return F.arrow_udf(_fingerprints, "string")(text)
+    return F.udf(fingerprint_of, "string", useArrow=False)(text)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """Likeness of two fingerprints, null where either is null."""
-    return F.arrow_udf(_likenesses, "double")(one, other)
+    return F.udf(_likeness, "double", useArrow=False)(one, other)

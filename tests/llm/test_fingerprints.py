@@ -48,3 +48,11 @@ def test_columns(spark):
     rows = frame(spark, [TEXT, TEXT, None, "é"]).withColumn("f", fingerprint("text"))
     got = rows.withColumn("same", likeness("f", "f")).orderBy("doc_id").collect()
     assert [r["f"] for r in got] == [fingerprint_of(t) for t in (TEXT, TEXT, "", "é")] and {r["same"] for r in got} == {1.0}
+
+
+def test_fingerprints_hold_every_anchor():
+    text = " ".join(words(5000, 4))
+    at, hashes = map(list, anchors(text))
+    count, kept, places = anchors_of(fingerprint_of(text + " " + text))
+    assert count == len(kept) == len(places) and set(hashes) <= set(kept)
+    assert set(zip(at, hashes)) >= {(p, h) for p, h in zip(places, kept) if p < len(text) - K}
