@@ -12,13 +12,12 @@ pass through one after the other.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posrecon.functions.scalar import let
 from posrecon.session import materialize
 
 WINDOW = 10
@@ -28,7 +27,7 @@ MAX_COVERAGE = 0.5
 
 # Words are runs of digits, lower-cased letters and characters beyond ASCII.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -121,8 +120,8 @@ def _scanning(automaton: Broadcast):
 
     def scan(texts: pa.Array) -> pa.Array:
         out = []
-        for t in texts.to_pylist():
-            words = words_of(t)
+        for t in texts:  # one at a time becomes a Python string, since a batch may hold many long ones
+            words = words_of(t.as_py())
             hits, ids = automaton.value.scan(words)
             out.append({"n_words": len(words), "hits": [{"start": a, "end": b} for a, b in hits], "items": sorted(ids - {None})})
         return pa.array(out, kind)
@@ -156,42 +155,48 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW, item_
                        every("hits").alias("hits"), F.array_sort(F.array_distinct(every("items"))).alias("items"))
 
 
-def cut_hits(texts: pa.Array, hits: pa.Array) -> pa.Array:
-    """How many words are hit, and the text without them."""
-    out = []
-    for text, spans in zip(texts.to_pylist(), hits.to_pylist()):
-        hit = sorted({i for s in spans for i in range(s["start"], s["end"])})
-        rest = text
-        if hit:
-            places, keep, at = [m.span() for m in _WORD.finditer(text)], [], 0
-            for k, i in enumerate(hit):
-                if k and hit[k - 1] == i - 1:
-                    at = places[i][1]
-                    continue
-                keep.append(text[at:places[i][0]])
-                at = places[i][1]
-            rest = "".join(keep) + text[at:]
-        out.append({"n_hit": len(hit), "rest": rest})
-    return pa.array(out, pa.struct([("n_hit", pa.int64()), ("rest", pa.string())]))
+def hit_words(hits: Column | str) -> Column:
+    """How many words lie in any of the hit stretches."""
+    return F.size(F.array_distinct(F.flatten(F.transform(hits, lambda s: F.sequence(s["start"], s["end"] - 1)))))
+
+
+def without_hits(text: Column | str, hits: Column | str) -> Column:
+    """The text without its hit stretches of words and what stands between the words of one.
+
+    The text is a series of pieces: word i is piece 2i + 1, and what stands before it is piece 2i.
+    """
+    inside = F.flatten(F.transform(hits, lambda s: F.sequence(2 * s["start"] + 1, 2 * s["end"] - 1)))
+    meet = F.array_intersect(F.transform(hits, lambda s: s["start"]), F.transform(hits, lambda s: s["end"]))
+    gone = F.concat(inside, F.transform(meet, lambda i: 2 * i))
+
+    def rest(x: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0).cast("long"), 2 * F.size(x["words"]).cast("long")), gone)
+        return F.array_join(F.transform(kept, lambda i: F.get(F.when(i % 2 == 0, x["between"]).otherwise(x["words"]),
+                                                              F.shiftright(i, 1).cast("int"))), "")
+
+    return let(F.struct(F.split(text, _WORD, -1).alias("between"),
+                        F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)).alias("words")), rest)
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many of them benchmark items contain, and a digest of these items' ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_overlaps(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    covered = F.size(F.array_distinct(F.flatten(F.transform("hits", lambda s: F.sequence(s["start"], s["end"] - 1)))))
-    return found.select("doc_id", "n_words", covered.cast("long").alias("n_hit"),
+    return found.select("doc_id", "n_words", hit_words("hits").cast("long").alias("n_hit"),
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.size("hits") > 0).alias("contaminated"))
 
 
 def remove_overlaps(docs: DataFrame, items: DataFrame, max_coverage: float = MAX_COVERAGE) -> DataFrame:
-    """``docs`` without the words that benchmark items contain, and without documents that are mostly such words."""
+    """``docs`` without the words that benchmark items contain, and without documents that are mostly such words.
+
+    Only the search runs in Python: a second Python step beside it would double the worker processes of every executor.
+    """
     columns = docs.columns
     found = find_overlaps(docs.withColumn("_doc", F.struct(*[F.col(f"`{c}`") for c in columns])).select("_doc", "text"), items)
-    cut = F.arrow_udf(cut_hits, "struct<n_hit:long,rest:string>").asNondeterministic()
-    cut = found.withColumn("_cut", cut("text", "hits")).where(F.col("_cut.n_hit") <= max_coverage * F.col("n_words"))
-    new = {"text": F.col("_cut.rest"), "n_chars": F.when(F.size("hits") > 0, F.char_length("_cut.rest").cast("long"))
+    rest = F.when(F.size("hits") > 0, without_hits("text", "hits")).otherwise(F.col("text"))
+    cut = found.where(hit_words("hits") <= max_coverage * F.col("n_words")).withColumn("_rest", rest)
+    new = {"text": F.col("_rest"), "n_chars": F.when(F.size("hits") > 0, F.char_length("_rest").cast("long"))
            .otherwise(F.col("_doc.n_chars")) if "n_chars" in columns else None}
     return cut.select(*[new.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in columns])

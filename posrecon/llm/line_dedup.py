@@ -13,21 +13,15 @@ a run that occurs very often is never gathered in one place.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posrecon.functions.scalar import let
 from posrecon.session import materialize
 
 WORDS = 50
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _lines(text: Column | str) -> Column:
     return F.split(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), "\n", -1)
 
@@ -52,7 +46,7 @@ def runs_of(text: Column | str) -> Column:
         return F.when(words >= WORDS, F.transform(F.filter(F.sequence(F.lit(0), words - WORDS), differs), run))
 
     line_of = lambda lines: F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, F.regexp_count(line, F.lit(r"\S+")))))
-    return _let(_lines(text), lambda lines: _let(F.struct(lines.alias("lines"), line_of(lines).alias("line_of")), runs))
+    return let(_lines(text), lambda lines: let(F.struct(lines.alias("lines"), line_of(lines).alias("line_of")), runs))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -73,12 +67,12 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     repeats = (runs.join(origins, "key").where(again).groupBy("_row")
                .agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
                .select("_row", F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["first"], r["last"])))).alias("_cut")))
-    rest = _let(_lines("text"), lambda lines: F.array_join(F.transform(
+    rest = let(_lines("text"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_cut"), lambda i: F.get(lines, i)), "\n"))
     cuts = F.size(F.array_except("_cut", F.transform("_cut", lambda i: i + 1)))
     return (docs.withColumn("_row", row).join(repeats, "_row", "left")
             .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text"))
-                        .otherwise(_let(rest, lambda t: F.when(t.rlike(r"\S"), t).otherwise(""))))
+                        .otherwise(let(rest, lambda t: F.when(t.rlike(r"\S"), t).otherwise(""))))
             .withColumn("removed_chunks", F.coalesce(cuts, F.lit(0))).drop("_row", "_cut"))
 
 

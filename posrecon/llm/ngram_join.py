@@ -107,8 +107,8 @@ def split(nodes: np.ndarray, coordinates: np.ndarray) -> tuple[np.ndarray, np.nd
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, signs = [], []
-        for text in batch.column(1).to_pylist():
-            key, grams = grams_of(text)
+        for text in batch.column(1):  # one at a time becomes a Python string, since a batch may hold many long ones
+            key, grams = grams_of(text.as_py())
             keys.append(key)
             signs.append(None if key is None else coordinates_of(grams).tobytes())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(signs, pa.binary())],
@@ -264,7 +264,7 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [grams_of(t) for t in batch.column("text").to_pylist()]
+        found = [grams_of(t.as_py()) for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()),
                                           pa.array([g.tobytes() for _, g in found], pa.binary())], ["key", "grams"])
 

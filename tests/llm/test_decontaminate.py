@@ -78,3 +78,33 @@ def test_report_equals_a_plain_scan(spark, workdir):
         want[i] = (i, n_words, len(hit), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(hit))
     got = {r["doc_id"]: tuple(r)[:6] for r in benchmark_overlaps(spark, workdir).collect()}
     assert got == want and any(w[3] > 1 for w in want.values())
+
+
+def plain_cut(text, hit):
+    places = [m.span() for m in re.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)]
+    gone = {k for i in hit for k in range(places[i - 1][1] if i - 1 in hit else places[i][0], places[i][1])}
+    return "".join(c for k, c in enumerate(text) if k not in gone)
+
+
+def test_cut_texts_equal_a_plain_cut(spark):
+    few = ["aa", "b", "Cé", "d1", "zz", "語😀"]
+    pick = random.Random(5)
+    items = [(i, " ".join(pick.choices(few[:4], k=10))) for i in range(9)]
+    texts = [None, "", "?!"]
+    for _ in range(40):
+        parts = [pick.choice(items)[1] if pick.random() < 0.4 else " ".join(pick.choices(few, k=pick.randint(1, 9))) for _ in range(6)]
+        texts.append("".join(w + pick.choice([" ", "\n", ", ", " - "]) for p in parts for w in p.split())[:pick.choice([-1, None])])
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    want = {}
+    for i, text in enumerate(texts):
+        n, hit, _ = plain_overlaps(text, items, 10)
+        if len(hit) <= 0.5 * n:
+            want[i] = text and plain_cut(text, hit)
+    assert {r["doc_id"]: r["text"] for r in remove_overlaps(frame(spark, texts), bench).collect()} == want
+    assert sum(texts[i] != t for i, t in want.items()) > 5
+
+
+def test_texts_pass_through_python_once(spark):
+    bench = spark.createDataFrame([(1, " ".join(words(20, 1)))], "item_id long, text string")
+    plan = remove_overlaps(frame(spark, ["a b"]), bench)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("EvalPython") == 1
